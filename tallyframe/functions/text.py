@@ -116,7 +116,7 @@ def parse_date(text: Column | str) -> Column:
     month_no = F.array_position(months, F.upper(F.regexp_extract(t, dmy, 2)))
 
     def iso(y: Column, m: Column, d: Column) -> Column:
-        return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-M-d"))
+        return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
 
     hour = F.regexp_extract(t, us, 5)
     minute = F.regexp_extract(t, us, 6)

@@ -1,10 +1,11 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each iteration is a join of the edge list with the current vertex values
-plus an aggregate; Spark shuffles by vertex id and combines map-side. The
-driver receives only one row of convergence statistics per iteration.
-Lineage is cut with reliable checkpoints in the session's checkpoint folder
-so a lost executor recomputes at most a few iterations.
+Each step joins the edge list with the current vertex values and
+aggregates per vertex; Spark shuffles by vertex id and combines map-side.
+Every step's vertex table is written under the session's checkpoint folder
+(cutting the lineage, so a lost executor costs at most one step), and the
+convergence statistics are observed by the same job. Only one row of
+statistics per step reaches the driver.
 """
 
 from __future__ import annotations
@@ -12,98 +13,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpoint_root
-
-
-def _freeze(df: DataFrame) -> DataFrame:
-    """Materialize to the checkpoint folder and return a DataFrame with no lineage."""
-    return df.checkpoint(eager=True)
+from tallyframe.operators.materialize import StepTables
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-7, max_iter: int = 300, checkpoint_every: int = 4) -> DataFrame:
-    """PageRank with dangling mass spread evenly over all nodes.
+             tol: float = 5e-6, max_iter: int = 500) -> DataFrame:
+    """PageRank with the rank of nodes without out-links spread evenly over all nodes.
 
     ``nodes``: column ``id``; ``edges``: distinct ``src``, ``dst`` between
-    nodes. Iterates until the largest relative change of any rank is below
-    ``tol``. Returns ``id``, ``rank``.
+    nodes. Power iteration until the largest relative change of any rank is
+    below ``tol`` (the error of the result is then about
+    tol * damping / (1 - damping)). Returns ``id``, ``rank``.
     """
-    checkpoint_root(spark)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
+    steps = StepTables(spark, "pagerank")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _freeze(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    flags = _freeze(
-        nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("deg").isNull().alias("dangling"))
-    )
-    ranks = flags.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = flags.agg(F.sum(F.col("dangling").cast("double"))).first()[0] / n
+    weighted, _ = steps.write(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")),
+                              pinned=True)
+    flagged = (nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+               .select("id", F.col("deg").isNull().alias("dangling")))
+    ranks, st = steps.write(flagged, F.count(F.lit(1)).alias("n"),
+                            F.sum(F.col("dangling").cast("double")).alias("nd"))
+    n = st["n"]
+    if not n:
+        return ranks.select("id", F.lit(None).cast("double").alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = (st["nd"] or 0.0) / n
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for _ in range(max_iter):
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new = (ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
                .select("id", "dangling", F.col("rank").alias("old"),
-                       (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")))
-        new = _freeze(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass")).first()
-        ranks.unpersist()
+                       (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
+                       .alias("rank")))
+        new, st = steps.step(new, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                              F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"))
+        steps.release_before(keep=2)
         ranks = new.select("id", "dangling", "rank")
-        dangling_mass = stats["dmass"]
-        if stats["delta"] < tol:
+        dangling_mass = st["dmass"] or 0.0
+        if (st["delta"] or 0.0) < tol:
             break
     return ranks.select("id", "rank")
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_iter: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+                         max_iter: int = 100000) -> DataFrame:
     """Undirected components labelled by their least id (min-label propagation).
 
-    Returns ``id``, ``component``. Iterations equal the largest distance a
-    label has to travel; each sends only changed labels across edges.
+    Returns ``id``, ``component``. A step sends labels only from nodes whose
+    label changed in the step before; it stops when no label changes.
     """
-    checkpoint_root(spark)
-    both = _freeze(edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                   .distinct())
-    labels = _freeze(nodes.select("id", F.col("id").alias("component")))
-    changed = labels
-    for i in range(max_iter):
-        offers = (both.join(changed.select(F.col("id").alias("src"), F.col("component").alias("offer")), "src")
-                  .groupBy("dst").agg(F.min("offer").alias("offer")))
+    steps = StepTables(spark, "components")
+    both, _ = steps.write(edges.select("src", "dst")
+                          .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(),
+                          pinned=True)
+    labels, _ = steps.write(nodes.select("id", F.col("id").alias("component"), F.lit(True).alias("moved")))
+    for _ in range(max_iter):
+        changed = labels.where("moved").select(F.col("id").alias("src"), F.col("component").alias("offer"))
+        offers = both.join(changed, "src").groupBy("dst").agg(F.min("offer").alias("offer"))
         new = (labels.join(offers.withColumnRenamed("dst", "id"), "id", "left")
                .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("moved")))
-        new = _freeze(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.where(F.coalesce("moved", F.lit(False))).select("id", "component")
-        n_changed = changed.count()
-        labels.unpersist()
-        labels = new.select("id", "component")
-        if n_changed == 0:
+                       F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("moved")))
+        labels, st = steps.step(new, F.count(F.when(F.col("moved"), 1)).alias("n_moved"))
+        steps.release_before(keep=2)
+        if not st["n_moved"]:
             break
-    return labels
+    return labels.select("id", "component")
 
 
-def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: int = 100000,
-             checkpoint_every: int = 4) -> DataFrame:
+def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: int = 100000) -> DataFrame:
     """Fewest directed hops from the seed row(s) (column ``id``) to every reachable node.
 
-    Returns ``id``, ``hops``; the frontier advances one level per iteration.
+    Returns ``id``, ``hops``. A step expands only the newest frontier and
+    keeps nodes not reached before.
     """
-    checkpoint_root(spark)
-    visited = _freeze(seed.select("id", F.lit(0).alias("hops")))
+    steps = StepTables(spark, "bfs")
+    visited, _ = steps.write(seed.select("id", F.lit(0).alias("hops")))
     frontier = visited
     for level in range(1, max_iter + 1):
         reached = (edges.join(frontier.select(F.col("id").alias("src")), "src")
                    .select(F.col("dst").alias("id")).distinct()
-                   .join(visited.select("id"), "id", "left_anti"))
-        frontier = _freeze(reached.select("id", F.lit(level).alias("hops"))) if level % checkpoint_every == 0 \
-            else reached.select("id", F.lit(level).alias("hops")).cache()
-        if frontier.count() == 0:
+                   .join(visited.select("id"), "id", "left_anti")
+                   .select("id", F.lit(level).alias("hops")))
+        frontier, st = steps.step(reached, F.count(F.lit(1)).alias("n"))
+        if not st["n"]:
             break
-        visited = visited.unionByName(frontier)
-        if level % checkpoint_every == 0:
-            visited = _freeze(visited)
+        visited, _ = steps.step(visited.unionByName(frontier))
+        steps.release_before(keep=3)
     return visited

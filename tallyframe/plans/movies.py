@@ -15,6 +15,7 @@ from tallyframe.functions.text import tokenize, trim_white
 from tallyframe.functions.time import month_start, utc_date, week_start
 from tallyframe.operators.ranking import check_k, top_k_ascending, top_k_per_group
 from tallyframe.operators.relational import count_by_key
+from tallyframe.operators.pairs import pair_sums
 from tallyframe.operators.sessions import sessionize
 from tallyframe.plans.catalog import (
     current_ratings,
@@ -482,3 +483,194 @@ def weekly_top_films(ratings: DataFrame, k: int = 10) -> DataFrame:
 def movie_weekly_rank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most-rated films of every week."""
     return weekly_top_films(tables.ratings(spark, data_dir), k)
+
+
+def film_similarity(ratings: DataFrame, min_common: int = 20) -> DataFrame:
+    """Cosine similarity of films over common raters' current ratings, for pairs with
+    at least ``min_common`` common raters."""
+    current = current_ratings(ratings).select("user_id", "movie_id", F.col("rating").cast("double").alias("r"))
+    sums = pair_sums(current, "user_id", "movie_id", "r")
+    return sums.where(F.col("n") >= min_common).select(
+        F.col("a").alias("movie_a"), F.col("b").alias("movie_b"), F.col("n").alias("n_common"),
+        (F.col("dot") / F.sqrt(F.col("sum_aa") * F.col("sum_bb"))).alias("similarity"))
+
+
+def similar_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 20) -> DataFrame:
+    """Cosine similarity between films over the raters they share."""
+    return film_similarity(tables.ratings(spark, data_dir), min_common)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a job's result over the tables registered as views under
+# their own names; the tests compare the Spark job with it.
+
+_GENRE_TOKENS = """SELECT movie_id, genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+ WHERE genre <> ''"""
+_FILM_GENRES = f"SELECT DISTINCT movie_id, genre FROM ({_GENRE_TOKENS})"
+_VALID = "SELECT * FROM ratings WHERE rating BETWEEN 1 AND 5"
+_UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch(rated_at) / 86400) AS INTEGER))"
+_TITLES = "SELECT movie_id, max(title) AS title FROM movies GROUP BY movie_id"
+_CURRENT = """SELECT user_id, movie_id, arg_max(rating, (rated_at, received_at, rating)) AS rating,
+ max(rated_at) AS rated_at FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id, movie_id"""
+_YEARS = f"""SELECT movie_id, title, CASE WHEN regexp_matches(trim(title), '\\(([0-9]{{4}})\\)$')
+ THEN CAST(regexp_extract(trim(title), '\\(([0-9]{{4}})\\)$', 1) AS INTEGER) END AS release_year FROM ({_TITLES})"""
+
+GENRE_COUNTS_SQL = f"SELECT genre, count(*) AS n FROM ({_GENRE_TOKENS}) GROUP BY genre"
+
+TOP_RATED_MOVIES_SQL = f"""
+SELECT DISTINCT m.title, r.avg_rating
+FROM (SELECT movie_id, avg(rating) AS avg_rating FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id) r
+JOIN ({_TITLES}) m USING (movie_id)
+WHERE m.title IS NOT NULL
+ORDER BY avg_rating DESC, title LIMIT 10"""
+
+MOVIE_RATING_COVERAGE_SQL = f"""
+SELECT coalesce(r.movie_id, m.movie_id) AS movie_id, m.title, coalesce(r.n_ratings, 0) AS n_ratings, r.avg_rating
+FROM (SELECT movie_id, count(rating) AS n_ratings, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id) r
+FULL JOIN ({_TITLES}) m ON r.movie_id = m.movie_id"""
+
+MOVIE_CATALOG_UPSERT_SQL = f"""
+SELECT t.movie_id, t.title, coalesce(g.genres, CAST([] AS VARCHAR[])) AS genres
+FROM ({_TITLES}) t
+LEFT JOIN (SELECT movie_id, list_sort(list(genre)) AS genres FROM ({_FILM_GENRES}) GROUP BY movie_id) g USING (movie_id)"""
+
+CURRENT_USER_RATINGS_SQL = _CURRENT
+
+RATING_QUALITY_REPORT_SQL = """
+SELECT 'null_rating' AS issue, count(*) AS n FROM ratings WHERE rating IS NULL
+UNION ALL SELECT 'out_of_range', count(*) FROM ratings WHERE rating IS NOT NULL AND rating NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'orphan_movie', count(*) FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+UNION ALL SELECT 'exact_repeat', CAST(coalesce(sum(c - 1), 0) AS BIGINT)
+  FROM (SELECT count(*) AS c FROM ratings GROUP BY user_id, movie_id, rating, rated_at, received_at)
+UNION ALL SELECT 'superseded', count(*) FROM ratings v WHERE v.rating BETWEEN 1 AND 5 AND EXISTS (
+  SELECT 1 FROM ratings w WHERE w.user_id = v.user_id AND w.movie_id = v.movie_id
+  AND w.rating BETWEEN 1 AND 5 AND w.rated_at > v.rated_at)
+UNION ALL SELECT 'late', count(*) FROM ratings WHERE received_at > rated_at + INTERVAL 1 HOUR"""
+
+RATINGS_VALIDATION_QUARANTINE_SQL = """
+SELECT user_id, movie_id, rating, rated_at, received_at,
+  CASE WHEN rating IS NULL THEN 'null_rating' WHEN rating NOT BETWEEN 1 AND 5 THEN 'out_of_range'
+  ELSE 'orphan_movie' END AS reason
+FROM ratings
+WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5 OR movie_id NOT IN (SELECT movie_id FROM movies)"""
+
+CONFLICTING_MOVIE_IDS_SQL = """
+SELECT movie_id, count(*) AS n_titles, list_sort(list(title)) AS titles
+FROM (SELECT DISTINCT movie_id, title FROM movies WHERE title IS NOT NULL)
+GROUP BY movie_id HAVING count(*) >= 2"""
+
+GENRE_TOKEN_VARIANTS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS rid, genres FROM movies),
+tok AS (SELECT rid, tok FROM (SELECT rid, unnest(string_split(genres, '|')) AS tok FROM t) WHERE tok <> ''),
+n AS (SELECT rid, tok, lower(regexp_replace(tok, '^\\s+|\\s+$', '', 'g')) AS normalized FROM tok)
+SELECT normalized, list_sort(list(DISTINCT tok)) AS variants, count(DISTINCT rid) AS n_rows
+FROM n GROUP BY normalized HAVING count(DISTINCT tok) >= 2"""
+
+GENRE_PAIRS_SQL = f"""
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_movies
+FROM ({_FILM_GENRES}) a JOIN ({_FILM_GENRES}) b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY 1, 2"""
+
+MOVIE_RATING_STATS_SQL = f"""
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_raters, avg(rating) AS avg_rating,
+  min(rating) AS min_rating, max(rating) AS max_rating FROM ({_VALID}) GROUP BY movie_id"""
+
+GENRE_RATING_MEANS_SQL = f"""
+SELECT genre, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ({_VALID}) v JOIN ({_FILM_GENRES}) g USING (movie_id) GROUP BY genre"""
+
+_FILM_SCORES = f"SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM ({_VALID}) GROUP BY movie_id"
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+SELECT genre, rank, movie_id, n_ratings, avg_rating FROM (
+  SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, movie_id) AS INTEGER) AS rank,
+    movie_id, n_ratings, avg_rating
+  FROM ({_FILM_SCORES}) s JOIN ({_FILM_GENRES}) g USING (movie_id) WHERE n_ratings >= 20)
+WHERE rank <= 5"""
+
+TOP_MOVIES_MIN_VOTES_SQL = f"""
+SELECT s.movie_id, t.title, s.n_ratings, s.avg_rating
+FROM (SELECT * FROM ({_FILM_SCORES}) WHERE n_ratings >= 100 ORDER BY avg_rating DESC, movie_id LIMIT 10) s
+LEFT JOIN ({_TITLES}) t USING (movie_id)"""
+
+MOST_RATED_MOVIES_SQL = f"""
+SELECT s.movie_id, t.title, s.n_ratings
+FROM (SELECT movie_id, n_ratings FROM ({_FILM_SCORES}) ORDER BY n_ratings DESC, movie_id LIMIT 10) s
+LEFT JOIN ({_TITLES}) t USING (movie_id)"""
+
+UNRATED_MOVIES_SQL = """
+SELECT movie_id, max(title) AS title FROM movies
+WHERE movie_id NOT IN (SELECT movie_id FROM ratings) GROUP BY movie_id"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_raters,
+  min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+MOVIE_RATING_MEDIAN_SQL = f"""
+SELECT movie_id, count(*) AS n_ratings, CAST(median(rating) AS DOUBLE) AS median_rating
+FROM ({_VALID}) GROUP BY movie_id"""
+
+DECADE_RATING_MEANS_SQL = f"""
+SELECT CAST(release_year - release_year % 10 AS INTEGER) AS decade, count(DISTINCT movie_id) AS n_movies,
+  count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ({_VALID}) v JOIN ({_YEARS}) y USING (movie_id) WHERE release_year IS NOT NULL GROUP BY 1"""
+
+MONTHLY_RATING_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month, count(*) AS n_ratings,
+  count(DISTINCT user_id) AS n_raters, avg(rating) AS avg_rating FROM ({_VALID}) GROUP BY 1"""
+
+GENRE_MONTHLY_TREND_SQL = f"""
+SELECT genre, CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ({_VALID}) v JOIN ({_FILM_GENRES}) g USING (movie_id) GROUP BY 1, 2"""
+
+GENRE_YEAR_ROLLUP_SQL = f"""
+WITH j AS (SELECT g.genre, y.release_year, v.rating, v.movie_id
+           FROM ({_VALID}) v JOIN ({_FILM_GENRES}) g USING (movie_id) JOIN ({_YEARS}) y USING (movie_id))
+SELECT 'genre_year' AS level, genre, release_year, count(*) AS n_ratings, avg(rating) AS avg_rating
+  FROM j GROUP BY genre, release_year
+UNION ALL SELECT 'genre', genre, CAST(NULL AS INTEGER), count(*), avg(rating) FROM j GROUP BY genre
+UNION ALL SELECT 'all', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), count(*), avg(rating)
+  FROM ({_VALID}) v WHERE movie_id IN (SELECT movie_id FROM ({_FILM_GENRES}))
+  HAVING count(*) > 0"""
+
+USER_ACTIVITY_STATS_SQL = f"""
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS avg_rating,
+  min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at FROM ({_VALID}) GROUP BY user_id"""
+
+USER_FAVORITE_GENRE_SQL = f"""
+SELECT user_id, genre, n_ratings, avg_rating FROM (
+  SELECT user_id, genre, count(*) AS n_ratings, avg(rating) AS avg_rating,
+    row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, avg(rating) DESC, genre) AS rn
+  FROM ({_VALID}) v JOIN ({_FILM_GENRES}) g USING (movie_id) GROUP BY user_id, genre)
+WHERE rn = 1"""
+
+USER_RATING_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ratings),
+o AS (SELECT user_id, movie_id, rated_at,
+        CASE WHEN lag(rated_at) OVER w IS NULL OR rated_at - lag(rated_at) OVER w > INTERVAL 30 MINUTE
+        THEN 1 ELSE 0 END AS s
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY rated_at, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS n_rows,
+  count(DISTINCT movie_id) AS n_movies FROM g GROUP BY user_id, sid"""
+
+MOVIE_ROLLING_MEAN_30D_SQL = f"""
+WITH d AS (SELECT movie_id, {_UTC_DAY} AS day, count(*) AS n, sum(rating) AS s FROM ({_VALID}) GROUP BY 1, 2)
+SELECT a.movie_id, a.day, CAST(sum(b.n) AS BIGINT) AS n_30d, CAST(sum(b.s) AS DOUBLE) / sum(b.n) AS avg_30d
+FROM d a JOIN d b ON a.movie_id = b.movie_id AND b.day BETWEEN a.day - 29 AND a.day GROUP BY 1, 2"""
+
+MOVIE_WEEKLY_RANK_SQL = f"""
+SELECT week_start, rank, movie_id, n_ratings FROM (
+  SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY count(*) DESC, movie_id) AS INTEGER) AS rank,
+    movie_id, count(*) AS n_ratings
+  FROM (SELECT CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS week_start, movie_id FROM ({_VALID}))
+  GROUP BY week_start, movie_id)
+WHERE rank <= 10"""
+
+SIMILAR_MOVIE_PAIRS_SQL = f"""
+WITH c AS ({_CURRENT})
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_common,
+  sum(a.rating * b.rating) / sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating)) AS similarity
+FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 20"""

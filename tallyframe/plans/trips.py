@@ -203,3 +203,83 @@ def region_variants(trips: DataFrame) -> DataFrame:
 def region_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find region codes that differ only by case or surrounding spaces."""
     return region_variants(tables.trips(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a job's result over the tables registered as views under
+# their own names; the tests compare the Spark job with it.
+
+_LABEL = "['SUN','MON','TUE','WED','THR','FRI','SAT'][dayofweek(trip_date) + 1]"
+_CURRENT = """SELECT region, trip_date,
+  arg_max(vehicles, (reported_at, trips IS NOT NULL, coalesce(trips, 0), vehicles IS NOT NULL, coalesce(vehicles, 0))) AS vehicles,
+  arg_max(trips, (reported_at, trips IS NOT NULL, coalesce(trips, 0), vehicles IS NOT NULL, coalesce(vehicles, 0))) AS trips,
+  max(reported_at) AS reported_at
+FROM trips WHERE trip_date IS NOT NULL GROUP BY region, trip_date"""
+
+CURRENT_TRIP_REPORTS_SQL = _CURRENT
+
+REGION_WEEKDAY_TOTALS_SQL = f"""
+SELECT region, {_LABEL} AS weekday, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(vehicles) AS BIGINT) AS vehicles
+FROM trips WHERE trip_date IS NOT NULL GROUP BY 1, 2"""
+
+REGION_MONTHLY_TOTALS_SQL = f"""
+SELECT region, CAST(date_trunc('month', trip_date) AS DATE) AS month, CAST(sum(trips) AS BIGINT) AS trips,
+  CAST(sum(vehicles) AS BIGINT) AS vehicles, count(*) AS days
+FROM ({_CURRENT}) GROUP BY 1, 2"""
+
+REGION_WEEKDAY_SHARE_SQL = f"""
+WITH s AS (SELECT region, {_LABEL} AS weekday, CAST(sum(trips) AS BIGINT) AS trips
+           FROM ({_CURRENT}) WHERE trips IS NOT NULL GROUP BY 1, 2)
+SELECT region, weekday, trips,
+  CASE WHEN sum(trips) OVER (PARTITION BY region) <> 0 THEN trips / sum(trips) OVER (PARTITION BY region) END AS share
+FROM s"""
+
+TRIPS_PER_VEHICLE_SQL = f"""
+SELECT region, {_LABEL} AS weekday, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(vehicles) AS BIGINT) AS vehicles,
+  CASE WHEN sum(vehicles) <> 0 THEN sum(trips) / sum(vehicles) END AS trips_per_vehicle
+FROM ({_CURRENT}) WHERE trips IS NOT NULL AND vehicles IS NOT NULL GROUP BY 1, 2"""
+
+REGION_ROLLING_7DAY_TRIPS_SQL = f"""
+WITH c AS (SELECT * FROM ({_CURRENT}) WHERE trips IS NOT NULL)
+SELECT a.region, a.trip_date, CAST(sum(b.trips) AS BIGINT) AS trips_7d, CAST(count(*) AS INTEGER) AS days_7d
+FROM c a JOIN c b ON a.region = b.region AND b.trip_date BETWEEN a.trip_date - 6 AND a.trip_date
+GROUP BY 1, 2"""
+
+REGION_WEEK_OVER_WEEK_SQL = f"""
+WITH w AS (SELECT region, CAST(date_trunc('week', trip_date) AS DATE) AS week_start, CAST(sum(trips) AS BIGINT) AS trips
+           FROM ({_CURRENT}) WHERE trips IS NOT NULL GROUP BY 1, 2)
+SELECT a.region, a.week_start, a.trips, p.trips AS prev_trips,
+  CASE WHEN p.trips <> 0 THEN a.trips / p.trips - 1 END AS change
+FROM w a LEFT JOIN w p ON p.region = a.region AND p.week_start = a.week_start - 7"""
+
+REGION_MISSING_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT region, trip_date FROM trips WHERE trip_date IS NOT NULL),
+l AS (SELECT region, trip_date, lag(trip_date) OVER (PARTITION BY region ORDER BY trip_date) AS prev FROM d)
+SELECT region, prev + 1 AS gap_start, trip_date - 1 AS gap_end, CAST(trip_date - prev - 1 AS INTEGER) AS n_days
+FROM l WHERE trip_date - prev > 1"""
+
+TOP_REGIONS_PER_MONTH_SQL = f"""
+SELECT month, rank, region, trips FROM (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY trips DESC, region) AS INTEGER) AS rank, region, trips
+  FROM (SELECT region, CAST(date_trunc('month', trip_date) AS DATE) AS month, CAST(sum(trips) AS BIGINT) AS trips
+        FROM ({_CURRENT}) GROUP BY 1, 2) WHERE trips IS NOT NULL)
+WHERE rank <= 5"""
+
+TRIP_TOTALS_CUBE_SQL = f"""
+WITH c AS (SELECT region, CAST(date_trunc('month', trip_date) AS DATE) AS month, {_LABEL} AS weekday, trips FROM ({_CURRENT}))
+SELECT CASE grouping(region, month, weekday)
+    WHEN 0 THEN 'region+month+weekday' WHEN 1 THEN 'region+month' WHEN 2 THEN 'region+weekday' WHEN 3 THEN 'region'
+    WHEN 4 THEN 'month+weekday' WHEN 5 THEN 'month' WHEN 6 THEN 'weekday' ELSE 'all' END AS grouping,
+  region, month, weekday, CAST(sum(trips) AS BIGINT) AS trips
+FROM c GROUP BY CUBE (region, month, weekday)"""
+
+REGION_TRIP_ANOMALIES_SQL = f"""
+WITH c AS (SELECT region, trip_date, trips, {_LABEL} AS weekday FROM ({_CURRENT}) WHERE trips IS NOT NULL),
+s AS (SELECT region, weekday, avg(trips) AS mean, stddev_pop(trips) AS std FROM c GROUP BY 1, 2)
+SELECT region, trip_date, trips, mean, std, (trips - mean) / std AS z
+FROM c JOIN s USING (region, weekday) WHERE std > 0 AND abs(trips - mean) > 3 * std"""
+
+REGION_CODE_VARIANTS_SQL = """
+WITH r AS (SELECT region, upper(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) AS normalized FROM trips)
+SELECT normalized, list_sort(list(DISTINCT region)) AS variants, count(*) FILTER (WHERE region <> normalized) AS n_rows
+FROM r GROUP BY normalized HAVING count(DISTINCT region) >= 2"""

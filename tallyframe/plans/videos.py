@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_by_time
 from tallyframe.operators.graph import bfs_hops, connected_components, pagerank
-from tallyframe.operators.ranking import top_k_per_group
+from tallyframe.operators.ranking import check_k, top_k_ascending, top_k_per_group
 from tallyframe.sources import tables
 
 VIDEO_COLUMNS = ["video_id", "uploader", "age_days", "category", "length_sec", "views", "rating",
@@ -30,6 +30,23 @@ def latest_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshots(tables.videos(spark, data_dir))
 
 
+def top_categories(videos: DataFrame, k: int = 10) -> DataFrame:
+    """The k categories with the highest mean rating over every crawl row, lowest first.
+
+    Recrawls and repeated rows count again and a rating of 0 counts; rows
+    with a null category or rating are left out.
+    """
+    check_k(k)
+    means = (videos.where(F.col("category").isNotNull()).groupBy("category")
+             .agg(F.avg("rating").alias("avg_rating")))
+    return top_k_ascending(means, "category", "avg_rating", k)
+
+
+def top_rated_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k video categories with the highest mean video rating."""
+    return top_categories(tables.videos(spark, data_dir), k)
+
+
 def _rated(c: str = "rating") -> F.Column:
     return F.when((F.col("ratings_count") > 0) & F.col("rating").isNotNull(), F.col(c))
 
@@ -208,3 +225,72 @@ def related_hops_from_top_video(spark: SparkSession, data_dir: str) -> DataFrame
     seed = latest.orderBy(F.col("views").desc(), F.col("video_id").asc()).limit(1).select(F.col("video_id").alias("id"))
     hops = bfs_hops(spark, graph_edges(videos, latest), seed)
     return hops.select(F.col("id").alias("video_id"), F.col("hops").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a job's result over the tables registered as views under
+# their own names; the tests compare the Spark job with it.
+
+_LATEST = """SELECT * FROM videos QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY crawled_at DESC) = 1"""
+_LINKS = f"""SELECT DISTINCT l.video_id AS src, t.dst FROM ({_LATEST}) l, unnest(l.related) AS t(dst)
+ WHERE t.dst <> l.video_id"""
+_EDGES = f"SELECT * FROM ({_LINKS}) WHERE dst IN (SELECT video_id FROM videos)"
+
+LATEST_VIDEO_SNAPSHOT_SQL = _LATEST
+
+TOP_RATED_CATEGORIES_SQL = """
+SELECT category, avg(rating) AS avg_rating FROM videos WHERE category IS NOT NULL
+GROUP BY category HAVING avg(rating) IS NOT NULL ORDER BY avg_rating DESC, category LIMIT 10"""
+
+CATEGORY_STATS_SQL = f"""
+SELECT category, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views,
+  avg(rating) FILTER (WHERE ratings_count > 0 AND rating IS NOT NULL) AS avg_rating,
+  avg(length_sec) AS avg_length_sec
+FROM ({_LATEST}) WHERE category IS NOT NULL GROUP BY category"""
+
+TOP_VIDEOS_PER_CATEGORY_SQL = f"""
+SELECT category, rank, video_id, uploader, views FROM (
+  SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY views DESC, video_id) AS INTEGER) AS rank,
+    video_id, uploader, views FROM ({_LATEST}) WHERE category IS NOT NULL)
+WHERE rank <= 5"""
+
+UPLOADER_STATS_SQL = f"""
+SELECT uploader, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views,
+  avg(rating) FILTER (WHERE ratings_count > 0 AND rating IS NOT NULL) AS avg_rating,
+  count(DISTINCT category) AS n_categories
+FROM ({_LATEST}) WHERE uploader IS NOT NULL GROUP BY uploader"""
+
+VIDEO_VIEW_GROWTH_SQL = """
+SELECT video_id, min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at,
+  arg_min(views, crawled_at) AS first_views, arg_max(views, crawled_at) AS last_views,
+  (arg_max(views, crawled_at) - arg_min(views, crawled_at))
+    / ((epoch(max(crawled_at)) - epoch(min(crawled_at))) / 86400.0) AS views_per_day
+FROM videos GROUP BY video_id HAVING count(DISTINCT crawled_at) >= 2"""
+
+VIDEO_LENGTH_HISTOGRAM_SQL = f"""
+SELECT category, CASE WHEN length_sec < 60 THEN '0-59' WHEN length_sec < 300 THEN '60-299'
+    WHEN length_sec < 1200 THEN '300-1199' ELSE '1200+' END AS bucket, count(*) AS n_videos
+FROM ({_LATEST}) GROUP BY 1, 2"""
+
+DANGLING_RELATED_LINKS_SQL = f"""
+SELECT t.dst AS target_id, count(DISTINCT l.video_id) AS n_sources
+FROM ({_LATEST}) l, unnest(l.related) AS t(dst)
+WHERE t.dst NOT IN (SELECT video_id FROM videos) GROUP BY 1"""
+
+RELATED_IN_DEGREE_SQL = f"""
+SELECT v.video_id, coalesce(e.c, 0) AS in_degree
+FROM (SELECT DISTINCT video_id FROM videos) v
+LEFT JOIN (SELECT dst, count(*) AS c FROM ({_EDGES}) GROUP BY dst) e ON e.dst = v.video_id"""
+
+CATEGORY_RATING_VIEWS_CORRELATION_SQL = f"""
+SELECT category, count(*) AS n_videos,
+  CASE WHEN count(*) >= 2 AND var_pop(log10(views + 1)) > 0 AND var_pop(rating) > 0
+  THEN corr(log10(views + 1), rating) END AS pearson
+FROM ({_LATEST}) WHERE category IS NOT NULL AND ratings_count > 0 AND rating IS NOT NULL GROUP BY category"""
+
+RELATED_CATEGORY_AFFINITY_SQL = f"""
+WITH c AS (SELECT video_id, category FROM ({_LATEST}) WHERE category IS NOT NULL),
+n AS (SELECT s.category AS source_category, t.category AS target_category, count(*) AS n_links
+      FROM ({_EDGES}) e JOIN c s ON s.video_id = e.src JOIN c t ON t.video_id = e.dst GROUP BY 1, 2)
+SELECT source_category, target_category, n_links, n_links / sum(n_links) OVER (PARTITION BY source_category) AS share
+FROM n"""

@@ -1,0 +1,126 @@
+"""Writers: key/value text reports, overwrite with an input guard, keyed merges.
+
+Keyed merge tables are folders of committed versions (``v00000001`` ...).
+A merge reads the newest committed version, combines it with the updates
+and writes the next version; Spark's ``_SUCCESS`` marker commits it. A
+failed or interrupted merge leaves no marker and is ignored by readers, so
+rerunning is safe. Earlier versions stay as snapshots.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyframe.functions.text import format_record
+from tallyframe.operators.dedup import latest_by_time, latest_per_key
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified URI of a path, for comparisons."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def guard_output(df: DataFrame, path: str) -> None:
+    """Refuse an output path that holds, equals or lies beside any input file of ``df``."""
+    spark = df.sparkSession
+    target = qualified(spark, path)
+    for f in df.inputFiles():
+        src = qualified(spark, f)
+        folder = src.rsplit("/", 1)[0]
+        if src == target or src.startswith(target + "/") or target == folder or target.startswith(folder + "/"):
+            raise ValueError(f"output path {path!r} overlaps input file {f!r}")
+
+
+def write_lines(df: DataFrame, value: str, path: str) -> None:
+    """Replace the text output at ``path`` with one line per row of column ``value``.
+
+    Row order is kept: a globally sorted DataFrame gives part files whose
+    lines are in order when the files are read by name.
+    """
+    guard_output(df, path)
+    df.select(F.col(value).alias("value")).write.mode("overwrite").text(path)
+
+
+def write_key_value(df: DataFrame, keys: Sequence[str], values: Sequence[str], path: str,
+                    order: Sequence[F.Column] | None = None) -> None:
+    """Write unquoted ``k1,k2<TAB>v1,v2`` lines to ``path``, replacing earlier output."""
+    lines = df.select(format_record(list(keys), list(values)).alias("value"), *df.columns)
+    if order is not None:
+        lines = lines.orderBy(*order)
+    write_lines(lines, "value", path)
+
+
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path``, refusing to overwrite an input of ``df``."""
+    guard_output(df, path)
+    df.write.mode("overwrite").parquet(path)
+
+
+# ---------------------------------------------------------------- keyed merge tables
+
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    fs, p = _fs(spark, table_path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[1:]))
+    return sorted(found)
+
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest committed version of a merge table, or None if there is none."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_path.rstrip('/')}/v{versions[-1]:08d}")
+
+
+def merge_table(spark: SparkSession, table_path: str, updates: DataFrame, keys: Sequence[str],
+                order: Sequence[str] | None = None, mode: str = "latest",
+                identical_at: str | None = None) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``table_path``; returns the new version.
+
+    ``mode='latest'``: keep per key the greatest row by ``order`` over the old
+    and new rows (a row is replaced only by a later one), or by
+    ``identical_at`` when rows equal at that time are copies.
+    ``mode='replace'``: rows of keys present in the updates replace the old
+    ones; other keys are kept.
+    Both are idempotent: merging the same updates again changes nothing.
+    """
+    current = read_merged(spark, table_path)
+    columns = updates.columns
+    if current is None:
+        merged = updates
+    elif mode == "replace":
+        merged = current.select(*columns).join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    else:
+        merged = current.select(*columns).unionByName(updates)
+    if mode == "latest":
+        if identical_at:
+            merged = latest_by_time(merged, keys, identical_at, columns)
+        else:
+            merged = latest_per_key(merged, keys, order or [], columns)
+    versions = _versions(spark, table_path)
+    target = f"{table_path.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
