@@ -178,9 +178,10 @@ def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> Dat
     # Rank by the full model: fold the film offset into the item factors' target by
     # fitting on residuals and adding b_i back when ranking.
     model = _als(col="score").fit(_ids(resid))
-    rated = _ids(current).select("user", "item")
+    # Any rating row marks a film as rated, whatever its value.
+    rated = _ids(ratings.select("user_id", "movie_id").distinct()).select("user", "item")
     n_items = film.count()
-    pending = _ids(user.select("user_id")).select("user").checkpoint()
+    pending = user.select(F.col("user_id").cast("int").alias("user")).checkpoint()
     n = k * 4
     found = None
     while True:
@@ -251,12 +252,14 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trip forecast
 
 def forecast_trips(trips: DataFrame, test_start: str = "2016-11-01", test_end: str = "2016-12-31",
-                   history_days: int = 84, min_reports: int = 28) -> DataFrame:
+                   history_days: int = 84, min_reports: int = 28, outlier_ratio: float = 10.0) -> DataFrame:
     """Forecast daily trips per region for [test_start, test_end] from earlier reports.
 
     Per region, from the last ``history_days`` days of training: a weekday
     profile (mean of the weekday over the overall mean) and a linear trend
-    of the weekday-adjusted series, both from grouped aggregates. Only
+    of the weekday-adjusted series, both from grouped aggregates; reports more
+    than ``outlier_ratio`` times above or below the region's median are left
+    out of the fit. Only
     regions with ``min_reports`` training reports are forecast.
     """
     cur = current_reports(trips).where(F.col("trips").isNotNull()).select(
@@ -266,6 +269,11 @@ def forecast_trips(trips: DataFrame, test_start: str = "2016-11-01", test_end: s
     test = cur.where((F.col("trip_date") >= start) & (F.col("trip_date") <= F.to_date(F.lit(test_end))))
     eligible = train.groupBy("region").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_reports)
     recent = train.where(F.col("trip_date") >= F.date_sub(start, history_days))
+    # Reports far above or below the region's recent median (data-entry spikes) do not shape the fit.
+    median = recent.groupBy("region").agg(F.percentile_approx("trips", 0.5, 10000).alias("_med"))
+    recent = (recent.join(median, "region")
+              .where((F.col("trips") <= outlier_ratio * F.col("_med")) & (F.col("trips") * outlier_ratio >= F.col("_med")))
+              .drop("_med"))
     level = recent.groupBy("region").agg(F.avg("trips").alias("_mean"))
     profile = (recent.groupBy("region", "weekday").agg(F.avg("trips").alias("_wmean"))
                .join(level, "region").select("region", "weekday", (F.col("_wmean") / F.col("_mean")).alias("_f")))
