@@ -55,6 +55,9 @@ def distinct_scores(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def in_range(c: Column | str, low: int = 1, high: int = 5) -> Column:
-    """True for values in ``low..high``; false for NULL."""
+    """True for values in ``low..high``, NULL for NULL (a filter drops such rows).
+
+    Kept as a plain range test so that Parquet scans receive it as pushed filters.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.between(low, high), F.lit(False))
+    return col.between(low, high)
