@@ -164,7 +164,7 @@ def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> Dat
     current ratings (bias model plus ALS factors on the residuals).
 
     Candidates come from ALS's blocked top-n scoring. Raters whose top n are
-    mostly already rated get a larger n in the next round, until every
+    mostly already rated get a larger n in the next pass, until every
     rater has k unrated films or n covers the whole catalog, so no rater's
     list is cut short.
     """

@@ -1,4 +1,4 @@
-"""Streaming jobs: results over files arriving in rounds, with a restart between rounds,
+"""Streaming jobs: results over files arriving in several deliveries, with a restart between them,
 equal the batch answer over all rows. Rows are made up for the test and
 include repeats, late arrivals, re-ratings and null ratings."""
 
@@ -29,7 +29,7 @@ RATING_TYPES = pa.schema([("user_id", pa.int64()), ("movie_id", pa.int64()), ("r
                           ("rated_at", pa.timestamp("us", tz="UTC")), ("received_at", pa.timestamp("us", tz="UTC"))])
 
 
-def rating_rounds():
+def rating_deliveries():
     """Rows in arrival (received_at) order, split into files."""
     r = []
     for u in range(1, 4):
@@ -47,7 +47,7 @@ def rating_rounds():
     return [r[: n // 3], r[n // 3: 2 * n // 3], r[2 * n // 3:]]
 
 
-def write_round(folder, index, rows, schema):
+def write_delivery(folder, index, rows, schema):
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"part-{index:03d}.parquet")
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema), path)
@@ -55,40 +55,40 @@ def write_round(folder, index, rows, schema):
     os.utime(path, (stamp, stamp))
 
 
-def staged(tmp_dir, table, rounds, schema, upto):
-    for i, rows in enumerate(rounds[:upto]):
-        write_round(os.path.join(tmp_dir, "data", f"{table}.parquet"), i, rows, schema)
+def staged(tmp_dir, table, deliveries, schema, upto):
+    for i, rows in enumerate(deliveries[:upto]):
+        write_delivery(os.path.join(tmp_dir, "data", f"{table}.parquet"), i, rows, schema)
     return os.path.join(tmp_dir, "data")
 
 
-def run_twice(spark, tmp_dir, table, rounds, schema, job, **kw):
+def run_twice(spark, tmp_dir, table, deliveries, schema, job, **kw):
     state = os.path.join(tmp_dir, "state")
-    data = staged(tmp_dir, table, rounds, schema, 2)
+    data = staged(tmp_dir, table, deliveries, schema, 2)
     job(spark, data, state_dir=state, **kw).collect()
-    data = staged(tmp_dir, table, rounds, schema, len(rounds))
+    data = staged(tmp_dir, table, deliveries, schema, len(deliveries))
     return data, job(spark, data, state_dir=state, **kw)
 
 
 def test_dedup_after_restart(spark, tmp_dir):
-    data, out = run_twice(spark, tmp_dir, "ratings", rating_rounds(), RATING_TYPES, streams.rating_stream_dedup)
+    data, out = run_twice(spark, tmp_dir, "ratings", rating_deliveries(), RATING_TYPES, streams.rating_stream_dedup)
     assert_rows_match(rows_of(out), sql_rows(duck(data), streams.RATING_STREAM_DEDUP_SQL))
 
 
 def test_hourly_counts_after_restart(spark, tmp_dir):
-    data, out = run_twice(spark, tmp_dir, "ratings", rating_rounds(), RATING_TYPES, streams.rating_stream_hourly_counts)
+    data, out = run_twice(spark, tmp_dir, "ratings", rating_deliveries(), RATING_TYPES, streams.rating_stream_hourly_counts)
     assert_rows_match(rows_of(out), sql_rows(duck(data), streams.RATING_STREAM_HOURLY_COUNTS_SQL))
 
 
 def test_sessions_after_restart(spark, tmp_dir):
-    data, out = run_twice(spark, tmp_dir, "ratings", rating_rounds(), RATING_TYPES, streams.rating_stream_user_sessions)
+    data, out = run_twice(spark, tmp_dir, "ratings", rating_deliveries(), RATING_TYPES, streams.rating_stream_user_sessions)
     assert_rows_match(rows_of(out), sql_rows(duck(data), streams.RATING_STREAM_USER_SESSIONS_SQL))
 
 
 def test_top_movies_after_restart(spark, tmp_dir):
     cat = pa.schema([("movie_id", pa.int64()), ("title", pa.string()), ("genres", pa.string())])
-    write_round(os.path.join(tmp_dir, "data", "movies.parquet"), 0,
+    write_delivery(os.path.join(tmp_dir, "data", "movies.parquet"), 0,
                 [(100, "A (2001)", "Drama"), (101, "B (2002)", None), (102, "B (2002)", "X"), (103, None, "Y")], cat)
-    data, out = run_twice(spark, tmp_dir, "ratings", rating_rounds(), RATING_TYPES, streams.rating_stream_top_movies)
+    data, out = run_twice(spark, tmp_dir, "ratings", rating_deliveries(), RATING_TYPES, streams.rating_stream_top_movies)
     assert_rows_match(rows_of(out), rows_of(movie_jobs.top_rated_movies(spark, data)))
 
 
@@ -101,8 +101,8 @@ def test_trip_totals_after_restart(spark, tmp_dir):
     rows = [("B1", d0 + dt.timedelta(days=i), 10 + i, 100 * i, T0 + dt.timedelta(days=i)) for i in range(9)]
     rows += [("B1", d0, 1, 2147483647, T0 + dt.timedelta(days=10)), ("b1 ", None, 1, 5, T0 + dt.timedelta(days=11)),
              ("B2", d0, None, None, T0 + dt.timedelta(days=12)), rows[0]]
-    rounds = [rows[:4], rows[4:8], rows[8:]]
-    data, out = run_twice(spark, tmp_dir, "trips", rounds, TRIP_TYPES, streams.trip_stream_weekday_totals)
+    deliveries = [rows[:4], rows[4:8], rows[8:]]
+    data, out = run_twice(spark, tmp_dir, "trips", deliveries, TRIP_TYPES, streams.trip_stream_weekday_totals)
     assert_rows_match(rows_of(out), rows_of(trip_jobs.region_weekday_totals(spark, data)))
 
 
@@ -115,8 +115,8 @@ VIDEO_TYPES = pa.schema([("video_id", pa.string()), ("uploader", pa.string()), (
 def test_latest_videos_after_restart_and_replay(spark, tmp_dir):
     def v(vid, views, day):
         return (vid, "u", 1, "Music", 60, views, 4.0, 3, 1, T0 + dt.timedelta(days=day), ["x", vid])
-    rounds = [[v("a", 10, 0), v("b", 5, 0)], [v("a", 20, 3), v("a", 20, 3)], [v("a", 15, 1), v("c", 1, 2)]]
-    data, out = run_twice(spark, tmp_dir, "videos", rounds, VIDEO_TYPES, streams.video_crawl_stream_latest)
+    deliveries = [[v("a", 10, 0), v("b", 5, 0)], [v("a", 20, 3), v("a", 20, 3)], [v("a", 15, 1), v("c", 1, 2)]]
+    data, out = run_twice(spark, tmp_dir, "videos", deliveries, VIDEO_TYPES, streams.video_crawl_stream_latest)
     want = rows_of(video_jobs.latest_video_snapshot(spark, data))
     assert_rows_match(rows_of(out), want)
     again = streams.video_crawl_stream_latest(spark, data, state_dir=os.path.join(tmp_dir, "state"))
@@ -128,14 +128,14 @@ LINE_TYPES = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("l
 
 def test_landed_ingest_restart_and_seen_files(spark, tmp_dir):
     from tallyframe.plans import landed
-    rounds = [
+    deliveries = [
         [("l/b1/films/movies.dat", 1, "1::A (2000)::Drama"), ("l/b1/films/movies.dat", 2, "9"),
          ("l/b1/films/movies.dat", 3, "")],
         [("l/b1/films/ratings.dat", 1, "1::1::4::5"), ("l/b1/rides/trips.csv", 1, "B1,1/1/2015,1,2")],
         [("l/b1/films/movies.dat", 1, "1::A (2000)::Drama"), ("l/b2/clips/videos.txt", 1, "v|u|1|M|1|1|3.5")],
     ]
-    data, out = run_twice(spark, tmp_dir, "landed_lines", rounds, LINE_TYPES, streams.landed_incremental_ingest)
+    data, out = run_twice(spark, tmp_dir, "landed_lines", deliveries, LINE_TYPES, streams.landed_incremental_ingest)
     got = {r.kind: (r.valid_rows, r.quarantined) for r in out.collect()}
     assert got == {"movies": (1, 1), "ratings": (1, 0), "trips": (1, 0), "videos": (1, 0), "scores": (0, 0)}
-    first_two = staged(os.path.join(tmp_dir, "batch"), "landed_lines", rounds, LINE_TYPES, 2)
+    first_two = staged(os.path.join(tmp_dir, "batch"), "landed_lines", deliveries, LINE_TYPES, 2)
     assert landed.movie_lines_load(spark, first_two).count() == got["movies"][0]

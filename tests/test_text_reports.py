@@ -14,6 +14,7 @@ from tallyframe.plans import text_reports
 from tallyframe.plans.trips import weekday_totals
 from tallyframe.sources.text import route_by_filename, scan_lines, scan_movies, scan_ratings, scan_scores, scan_trips
 
+# Made-up catalog, ratings, trip and video lines for the tests.
 MOVIES = """1::Paper Harbor (1995)::Animation|Comedy
 2::Long Winter, The (1996)::Drama
 3::Orbit: Second Dawn (1999)::Action|Drama|Sci-Fi
