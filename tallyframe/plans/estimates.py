@@ -1,6 +1,6 @@
 """Cheap one-pass estimates: distinct counts, quantiles, heavy hitters, samples.
 
-All are mergeable aggregates (HyperLogLog++, per-star histograms, the
+All are mergeable aggregates (HLL sketches, per-star histograms, the
 Greenwald-Khanna sketch behind ``percentile_approx``, exact counts), so
 they combine map-side and a hot key costs one partial state per task.
 """
@@ -15,9 +15,15 @@ from tallyframe.plans.videos import latest_snapshots
 from tallyframe.sources import tables
 
 
-def distinct_raters_estimate(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per film (relative std ``rsd``)."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_raters"))
+def distinct_raters_estimate(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct raters per film (relative error about 1.04 / 2^(k/2)).
+
+    The DataSketches HLL sketch stays a short list while a film has few
+    raters and grows to at most 2^k registers, so partial sketches are small
+    to shuffle; sketches also merge (``hll_union_agg``) across days or files.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).alias("est_raters"))
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
