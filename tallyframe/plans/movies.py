@@ -152,29 +152,36 @@ def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Count each defect kind in the ratings: issue, n (always six rows)."""
+    """Count each defect kind in the ratings: issue, n (always six rows).
+
+    Every count derives from the aggregate of identical rows (row, copies).
+    Catalyst pushes each branch's filter (valid ratings, unknown films)
+    below that aggregate, so each branch scans only its columns and rows and
+    combines map-side before its shuffle.
+    """
     r = F.col("rating")
+    copies = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("c"))
     gap_us = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    simple = ratings.agg(
-        F.count(F.when(r.isNull(), 1)).alias("null_rating"),
-        F.count(F.when(r.isNotNull() & ~r.between(1, 5), 1)).alias("out_of_range"),
-        F.count(F.when(gap_us > 3600 * 1_000_000, 1)).alias("late"),
-    ).select(F.expr("stack(3, 'null_rating', null_rating, 'out_of_range', out_of_range, 'late', late) as (issue, n)"))
-
-    per_film = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
+    simple = copies.agg(
+        F.coalesce(F.sum(F.when(r.isNull(), F.col("c"))), F.lit(0)).alias("null_rating"),
+        F.coalesce(F.sum(F.when(r.isNotNull() & ~r.between(1, 5), F.col("c"))), F.lit(0)).alias("out_of_range"),
+        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("exact_repeat"),
+        F.coalesce(F.sum(F.when(gap_us > 3600 * 1_000_000, F.col("c"))), F.lit(0)).alias("late"),
+    ).select(F.expr("stack(4, 'null_rating', null_rating, 'out_of_range', out_of_range, "
+                    "'exact_repeat', exact_repeat, 'late', late) as (issue, n)"))
+
+    per_film = copies.groupBy("movie_id").agg(F.sum("c").alias("c"))
     catalog_ids = movies.select("movie_id").distinct()
     orphan = per_film.join(catalog_ids, "movie_id", "left_anti").agg(
         F.coalesce(F.sum("c"), F.lit(0)).alias("n")).select(F.lit("orphan_movie").alias("issue"), "n")
 
-    repeats = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("c")).agg(
-        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("n")).select(F.lit("exact_repeat").alias("issue"), "n")
-
-    per_time = valid_ratings(ratings).groupBy("user_id", "movie_id", "rated_at").agg(F.count(F.lit(1)).alias("c"))
+    per_time = (copies.where(r.between(1, 5)).groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.sum("c").alias("c")))
     latest = F.max("rated_at").over(Window.partitionBy("user_id", "movie_id"))
     superseded = per_time.withColumn("_latest", latest).where(F.col("rated_at") < F.col("_latest")).agg(
         F.coalesce(F.sum("c"), F.lit(0)).alias("n")).select(F.lit("superseded").alias("issue"), "n")
 
-    return simple.unionByName(orphan).unionByName(repeats).unionByName(superseded)
+    return simple.unionByName(orphan).unionByName(superseded)
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -674,3 +681,38 @@ SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_common,
   sum(a.rating * b.rating) / sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating)) AS similarity
 FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
 GROUP BY 1, 2 HAVING count(*) >= 20"""
+
+
+# ---------------------------------------------------------------- table writers
+
+def merge_catalog(spark: SparkSession, table_path: str, movies: DataFrame) -> DataFrame:
+    """Merge a catalog delivery into the clean catalog table keyed by movie_id.
+
+    Ids in the delivery get their cleaned row; other ids are kept. Merging
+    the same delivery again leaves the table unchanged.
+    """
+    from tallyframe.sinks import merge_table
+    return merge_table(spark, table_path, clean_catalog(movies), ["movie_id"], mode="replace")
+
+
+def merge_current_ratings(spark: SparkSession, table_path: str, ratings: DataFrame) -> DataFrame:
+    """Merge ratings into the table of current ratings keyed by (user_id, movie_id).
+
+    A stored rating is replaced only by a later one (rated_at, then
+    received_at, then the greater rating); applying the same input twice
+    leaves the table unchanged.
+    """
+    from tallyframe.operators.dedup import latest_per_key
+    from tallyframe.sinks import merge_table
+    order = ["rated_at", "received_at", "rating"]
+    cols = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
+    newest = latest_per_key(valid_ratings(ratings).select(*cols), ["user_id", "movie_id"], order, cols)
+    return merge_table(spark, table_path, newest, ["user_id", "movie_id"], order)
+
+
+def write_validated_ratings(ratings: DataFrame, movies: DataFrame, accepted_path: str, rejected_path: str) -> None:
+    """Write accepted ratings and rejected ones with their reason, replacing earlier outputs."""
+    from tallyframe.sinks import overwrite_table
+    checked = validate_ratings(ratings, movies)
+    overwrite_table(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path)
+    overwrite_table(checked.where(F.col("reason").isNotNull()), rejected_path)

@@ -283,3 +283,11 @@ REGION_CODE_VARIANTS_SQL = """
 WITH r AS (SELECT region, upper(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) AS normalized FROM trips)
 SELECT normalized, list_sort(list(DISTINCT region)) AS variants, count(*) FILTER (WHERE region <> normalized) AS n_rows
 FROM r GROUP BY normalized HAVING count(DISTINCT region) >= 2"""
+
+
+def merge_current_reports(spark: SparkSession, table_path: str, trips: DataFrame) -> DataFrame:
+    """Merge reports into the table keyed by (region, trip_date), replacing a row only
+    with a later report; merging the same input again leaves the table unchanged."""
+    from tallyframe.sinks import merge_table
+    return merge_table(spark, table_path, current_reports(trips), ["region", "trip_date"],
+                       ["reported_at", "trips", "vehicles"])

@@ -294,3 +294,10 @@ n AS (SELECT s.category AS source_category, t.category AS target_category, count
       FROM ({_EDGES}) e JOIN c s ON s.video_id = e.src JOIN c t ON t.video_id = e.dst GROUP BY 1, 2)
 SELECT source_category, target_category, n_links, n_links / sum(n_links) OVER (PARTITION BY source_category) AS share
 FROM n"""
+
+
+def merge_latest_snapshots(spark: SparkSession, table_path: str, videos: DataFrame) -> DataFrame:
+    """Merge crawls into the table keyed by video_id, replacing a row only with a later
+    crawl; merging the same input again leaves the table unchanged."""
+    from tallyframe.sinks import merge_table
+    return merge_table(spark, table_path, latest_snapshots(videos), ["video_id"], identical_at="crawled_at")
