@@ -716,3 +716,32 @@ def write_validated_ratings(ratings: DataFrame, movies: DataFrame, accepted_path
     checked = validate_ratings(ratings, movies)
     overwrite_table(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path)
     overwrite_table(checked.where(F.col("reason").isNotNull()), rejected_path)
+
+
+# ---------------------------------------------------------------- arrival delay
+
+def arrival_delay(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of rated_at: rows, rows later than one hour and one day, mean and
+    greatest delay in seconds between rated_at and received_at.
+
+    The figures size the allowed lateness of the rating streams.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("rated_at")) / 1_000_000.0
+    return (ratings.withColumn("month", month_start(utc_date(F.col("rated_at"))))
+            .groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"),
+                                  F.count(F.when(delay > 3600, 1)).alias("n_over_hour"),
+                                  F.count(F.when(delay > 86400, 1)).alias("n_over_day"),
+                                  F.avg(delay).alias("avg_delay_sec"), F.max(delay).alias("max_delay_sec")))
+
+
+def rating_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rating rows arrive after they were given, per month."""
+    return arrival_delay(tables.ratings(spark, data_dir))
+
+
+RATING_ARRIVAL_DELAY_SQL = f"""
+SELECT CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month, count(*) AS n_rows,
+  count(*) FILTER (WHERE epoch(received_at) - epoch(rated_at) > 3600) AS n_over_hour,
+  count(*) FILTER (WHERE epoch(received_at) - epoch(rated_at) > 86400) AS n_over_day,
+  avg(epoch(received_at) - epoch(rated_at)) AS avg_delay_sec, max(epoch(received_at) - epoch(rated_at)) AS max_delay_sec
+FROM ratings GROUP BY 1"""

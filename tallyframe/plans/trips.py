@@ -291,3 +291,36 @@ def merge_current_reports(spark: SparkSession, table_path: str, trips: DataFrame
     from tallyframe.sinks import merge_table
     return merge_table(spark, table_path, current_reports(trips), ["region", "trip_date"],
                        ["reported_at", "trips", "vehicles"])
+
+
+def report_delay(trips: DataFrame) -> DataFrame:
+    """Per region: dated reports, mean and greatest delay in days from the reported
+    day to the UTC day of arrival, and how many reports repeat a (region, day).
+
+    The figures size the lateness the trip stream must accept.
+    """
+    from tallyframe.functions.time import utc_date
+    dated = trips.where(F.col("trip_date").isNotNull())
+    delay = F.datediff(utc_date(F.col("reported_at")), F.col("trip_date"))
+    per_day = dated.groupBy("region", "trip_date").agg(F.count(F.lit(1)).alias("c"))
+    repeats = per_day.groupBy("region").agg(F.sum(F.col("c") - 1).alias("n_repeats"))
+    stats = dated.groupBy("region").agg(F.count(F.lit(1)).alias("n_reports"),
+                                        F.avg(delay.cast("double")).alias("avg_delay_days"),
+                                        F.max(delay).alias("max_delay_days"))
+    return stats.join(repeats, "region").select("region", "n_reports", "avg_delay_days", "max_delay_days", "n_repeats")
+
+
+def trip_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late trip reports arrive and how often a day is reported again, per region."""
+    return report_delay(tables.trips(spark, data_dir))
+
+
+TRIP_REPORT_DELAY_SQL = """
+WITH d AS (SELECT * FROM trips WHERE trip_date IS NOT NULL),
+r AS (SELECT region, CAST(sum(c - 1) AS BIGINT) AS n_repeats
+      FROM (SELECT region, trip_date, count(*) AS c FROM d GROUP BY 1, 2) GROUP BY 1)
+SELECT region, count(*) AS n_reports,
+  avg(CAST((DATE '1970-01-01' + CAST(floor(epoch(reported_at) / 86400) AS INTEGER)) - trip_date AS DOUBLE)) AS avg_delay_days,
+  CAST(max((DATE '1970-01-01' + CAST(floor(epoch(reported_at) / 86400) AS INTEGER)) - trip_date) AS INTEGER) AS max_delay_days,
+  max(r.n_repeats) AS n_repeats
+FROM d JOIN r USING (region) GROUP BY region"""
