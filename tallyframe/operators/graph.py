@@ -2,10 +2,10 @@
 
 Each step joins the edge list with the current vertex values and
 aggregates per vertex; Spark shuffles by vertex id and combines map-side.
-Every step's vertex table is written under the session's checkpoint folder
-(cutting the lineage, so a lost executor costs at most one step), and the
-convergence statistics are observed by the same job. Only one row of
-statistics per step reaches the driver.
+Each step's vertex table is cached, and every few steps written under the
+session's checkpoint folder (cutting the lineage, so a lost executor costs
+at most a few steps); the convergence statistics are observed by the same
+job. Only one row of statistics per step reaches the driver.
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
                        .alias("rank")))
         new, st = steps.step(new, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                               F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"))
-        steps.release_before(keep=2)
         ranks = new.select("id", "dangling", "rank")
         dangling_mass = st["dmass"] or 0.0
         if (st["delta"] or 0.0) < tol:
@@ -75,7 +74,6 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
                        F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("moved")))
         labels, st = steps.step(new, F.count(F.when(F.col("moved"), 1)).alias("n_moved"))
-        steps.release_before(keep=2)
         if not st["n_moved"]:
             break
     return labels.select("id", "component")
@@ -84,20 +82,19 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: int = 100000) -> DataFrame:
     """Fewest directed hops from the seed row(s) (column ``id``) to every reachable node.
 
-    Returns ``id``, ``hops``. A step expands only the newest frontier and
-    keeps nodes not reached before.
+    Returns ``id``, ``hops``. The state is the table of reached nodes; a step
+    expands the nodes reached in the step before (``hops == level - 1``) and
+    adds the ones not reached yet.
     """
     steps = StepTables(spark, "bfs")
     visited, _ = steps.write(seed.select("id", F.lit(0).alias("hops")))
-    frontier = visited
     for level in range(1, max_iter + 1):
-        reached = (edges.join(frontier.select(F.col("id").alias("src")), "src")
-                   .select(F.col("dst").alias("id")).distinct()
+        frontier = visited.where(F.col("hops") == level - 1).select(F.col("id").alias("src"))
+        reached = (edges.join(frontier, "src").select(F.col("dst").alias("id")).distinct()
                    .join(visited.select("id"), "id", "left_anti")
                    .select("id", F.lit(level).alias("hops")))
-        frontier, st = steps.step(reached, F.count(F.lit(1)).alias("n"))
+        visited, st = steps.step(visited.unionByName(reached),
+                                 F.count(F.when(F.col("hops") == level, 1)).alias("n"))
         if not st["n"]:
             break
-        visited, _ = steps.step(visited.unionByName(frontier))
-        steps.release_before(keep=3)
     return visited

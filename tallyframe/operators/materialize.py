@@ -1,9 +1,11 @@
 """Materialize intermediate results of iterative jobs.
 
-Iterative jobs keep one state table per step. Most steps are cached; every
-``durable_every``-th step is written as a table under the session's
-checkpoint folder, which cuts the lineage and survives lost executors, so a
-failure replays at most that many steps. With ``Observation`` the
+Iterative jobs keep one state table per step, each step derived from the
+one before. Most steps are cached; every ``durable_every``-th step is written
+as a table under the session's checkpoint folder, which cuts the lineage and
+survives lost executors, so a failure replays at most that many steps.
+Earlier steps are dropped only right after such a write, when nothing in use
+still depends on them. With ``Observation`` the
 convergence statistics come from the same job that materializes the step,
 so one step costs one Spark job.
 """
@@ -40,9 +42,14 @@ class StepTables:
         path = f"{self.root}/step-{self._count:05d}"
         observed, obs = self._observe(df, metrics)
         observed.write.parquet(path)
+        values = obs.get if obs else {}
         if not pinned:
+            # The written table has no lineage, so nothing still in use depends on
+            # the earlier steps: drop them now. (Unpersisting a cached step while a
+            # later cached step depends on it would make Spark recompute the later one.)
+            self._release_all()
             self._live.append(path)
-        return self.spark.read.parquet(path), (obs.get if obs else {})
+        return self.spark.read.parquet(path), values
 
     def step(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
         """Materialize one step: cached, or written when the cadence says so."""
@@ -55,11 +62,11 @@ class StepTables:
         self._live.append(cached)
         return cached, (obs.get if obs else {})
 
-    def release_before(self, keep: int = 2) -> None:
-        """Drop this run's step results except the newest ``keep``."""
+    def _release_all(self) -> None:
+        """Drop every earlier unpinned step of this run (cached data and written folders)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        while len(self._live) > keep:
+        while self._live:
             item = self._live.pop(0)
             if isinstance(item, str):
                 p = jvm.org.apache.hadoop.fs.Path(item)

@@ -90,7 +90,6 @@ def fit_biases(data: DataFrame, reg: float = 10.0, tol: float = 1e-7, max_iter:
             F.sum(F.col("q") * F.col("q") / F.col("d")).alias("qq"),
             F.max(F.abs("p")).alias("pmax"),
         )
-        steps.release_before(keep=2)
         rz = st["rz"] or 0.0
         if rz <= 0 or not st["pq"]:
             alpha = beta = 0.0
