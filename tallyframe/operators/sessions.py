@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
                measures: Mapping[str, Column] | None = None,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 3600, distinct_rows: bool = False) -> DataFrame:
     """One row per session: key, session_start, session_end and ``measures``.
 
     A session is a maximal run of a key's rows, ordered by ``ts``, in which
-    each row is at most ``gap_seconds`` after the previous one.
+    each row is at most ``gap_seconds`` after the previous one. With
+    ``distinct_rows`` exact repeated rows count once; they are removed after
+    the one shuffle by (key, bucket), which the windows and joins reuse.
     """
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros(F.col(ts))
-    rows = df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    rows = (df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+            .repartition(key, "_b"))
+    if distinct_rows:
+        rows = rows.dropDuplicates()
 
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
     by_bucket = Window.partitionBy(key).orderBy("_b")

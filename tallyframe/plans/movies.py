@@ -447,9 +447,9 @@ def user_favorite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rater_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each rater's activity split by gaps longer than ``gap_minutes``."""
-    rows = ratings.distinct()
-    return sessionize(rows, "user_id", "rated_at", gap_minutes * 60,
-                      measures={"n_rows": F.count(F.lit(1)), "n_movies": F.countDistinct("movie_id")})
+    return sessionize(ratings, "user_id", "rated_at", gap_minutes * 60,
+                      measures={"n_rows": F.count(F.lit(1)), "n_movies": F.countDistinct("movie_id")},
+                      distinct_rows=True)
 
 
 def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
