@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import weekday_label
 from tallyframe.operators.materialize import StepTables
-from tallyframe.operators.ranking import check_k
+from tallyframe.operators.ranking import check_k, top_k_per_group
 from tallyframe.plans.catalog import current_ratings, film_genres, film_titles, per_film_totals
 from tallyframe.plans.trips import current_reports
 from tallyframe.session import checkpoint_root
@@ -202,7 +202,6 @@ def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> Dat
     scored = (found.join(film.select(F.col("movie_id").cast("int").alias("item"), "b_i"), "item")
               .select(F.col("user").cast("bigint").alias("user_id"), F.col("item").cast("bigint").alias("movie_id"),
                       (F.col("f") + F.col("b_i")).alias("score")))
-    from tallyframe.operators.ranking import top_k_per_group
     best = top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
     user_bias = user.select("user_id", "b_u")
     return (best.join(user_bias, "user_id").join(film_titles(movies), "movie_id", "left")

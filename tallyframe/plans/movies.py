@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import tokenize, trim_white
 from tallyframe.functions.time import month_start, utc_date, week_start
+from tallyframe.operators.dedup import latest_per_key
+from tallyframe.operators.pairs import pair_sums
 from tallyframe.operators.ranking import check_k, top_k_ascending, top_k_per_group
 from tallyframe.operators.relational import count_by_key
-from tallyframe.operators.pairs import pair_sums
 from tallyframe.operators.sessions import sessionize
 from tallyframe.plans.catalog import (
     current_ratings,
@@ -25,6 +26,7 @@ from tallyframe.plans.catalog import (
     release_year,
     valid_ratings,
 )
+from tallyframe.sinks import merge_table, overwrite_table
 from tallyframe.sources import tables
 
 
@@ -691,7 +693,6 @@ def merge_catalog(spark: SparkSession, table_path: str, movies: DataFrame) -> Da
     Ids in the delivery get their cleaned row; other ids are kept. Merging
     the same delivery again leaves the table unchanged.
     """
-    from tallyframe.sinks import merge_table
     return merge_table(spark, table_path, clean_catalog(movies), ["movie_id"], mode="replace")
 
 
@@ -702,8 +703,6 @@ def merge_current_ratings(spark: SparkSession, table_path: str, ratings: DataFra
     received_at, then the greater rating); applying the same input twice
     leaves the table unchanged.
     """
-    from tallyframe.operators.dedup import latest_per_key
-    from tallyframe.sinks import merge_table
     order = ["rated_at", "received_at", "rating"]
     cols = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
     newest = latest_per_key(valid_ratings(ratings).select(*cols), ["user_id", "movie_id"], order, cols)
@@ -712,7 +711,6 @@ def merge_current_ratings(spark: SparkSession, table_path: str, ratings: DataFra
 
 def write_validated_ratings(ratings: DataFrame, movies: DataFrame, accepted_path: str, rejected_path: str) -> None:
     """Write accepted ratings and rejected ones with their reason, replacing earlier outputs."""
-    from tallyframe.sinks import overwrite_table
     checked = validate_ratings(ratings, movies)
     overwrite_table(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path)
     overwrite_table(checked.where(F.col("reason").isNotNull()), rejected_path)
