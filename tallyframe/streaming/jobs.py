@@ -46,7 +46,7 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
     """A streaming DataFrame over a Parquet table whose files arrive over time."""
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
