@@ -205,6 +205,22 @@ def related_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_affinity(tables.videos(spark, data_dir))
 
 
+def engagement(latest: DataFrame) -> DataFrame:
+    """Per category of the newest snapshots: videos, views, comments and ratings per
+    thousand views (null when the category has no views), and mean age in days."""
+    views = F.sum("views")
+    return (latest.where(F.col("category").isNotNull()).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_videos"), views.alias("total_views"),
+                 F.when(views > 0, 1000.0 * F.sum(F.col("comments").cast("bigint")) / views).alias("comments_per_k_views"),
+                 F.when(views > 0, 1000.0 * F.sum(F.col("ratings_count").cast("bigint")) / views).alias("ratings_per_k_views"),
+                 F.avg(F.col("age_days").cast("double")).alias("avg_age_days")))
+
+
+def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much viewers comment and rate per thousand views, by category."""
+    return engagement(latest_snapshots(tables.videos(spark, data_dir)))
+
+
 def related_video_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of videos over the related-video link graph (damping 0.85)."""
     videos = tables.videos(spark, data_dir)
@@ -301,3 +317,10 @@ def merge_latest_snapshots(spark: SparkSession, table_path: str, videos: DataFra
     """Merge crawls into the table keyed by video_id, replacing a row only with a later
     crawl; merging the same input again leaves the table unchanged."""
     return merge_table(spark, table_path, latest_snapshots(videos), ["video_id"], identical_at="crawled_at")
+
+CATEGORY_ENGAGEMENT_SQL = f"""
+SELECT category, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views,
+  CASE WHEN sum(views) > 0 THEN 1000.0 * sum(comments) / sum(views) END AS comments_per_k_views,
+  CASE WHEN sum(views) > 0 THEN 1000.0 * sum(ratings_count) / sum(views) END AS ratings_per_k_views,
+  avg(age_days) AS avg_age_days
+FROM ({_LATEST}) WHERE category IS NOT NULL GROUP BY category"""
