@@ -201,3 +201,10 @@ def test_output_may_not_overlap_input(spark, tmp_dir):
     with pytest.raises(ValueError):
         text_reports.weekday_report(spark, src, f"{tmp_dir}/in")
     assert os.path.exists(src)
+
+
+def test_command_line_writes_the_report(spark, tmp_dir):
+    from tallyframe import cli
+    src = put(f"{tmp_dir}/in", "videos.txt", VIDEOS)
+    assert cli.main(["top-categories", src, f"{tmp_dir}/out", "2"]) == 0
+    assert lines_at(f"{tmp_dir}/out") == ["Music\t4.0", "News & Politics\t4.75"]
