@@ -1,6 +1,6 @@
 """Writers: key/value text reports, overwrite with an input guard, keyed merges.
 
-Keyed merge tables are folders of committed versions (``v00000001`` ...).
+Keyed merge tables are folders of committed versions (``v00000001-<id>`` ...).
 A merge reads the newest committed version, combines it with the updates
 and writes the next version; Spark's ``_SUCCESS`` marker commits it. A
 failed or interrupted merge leaves no marker and is ignored by readers, so
@@ -9,6 +9,7 @@ rerunning is safe. Earlier versions stay as snapshots.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +75,18 @@ def overwrite_table(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- keyed merge tables
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """Committed versions as (number, folder name), oldest first."""
     fs, p = _fs(spark, table_path)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        number = name[1:].split("-", 1)[0]
+        if status.isDirectory() and name.startswith("v") and number.isdigit():
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[1:]))
+                found.append((int(number), name))
     return sorted(found)
 
 
@@ -92,7 +95,7 @@ def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
     versions = _versions(spark, table_path)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/v{versions[-1]:08d}")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{versions[-1][1]}")
 
 
 def merge_table(spark: SparkSession, table_path: str, updates: DataFrame, keys: Sequence[str],
@@ -121,6 +124,8 @@ def merge_table(spark: SparkSession, table_path: str, updates: DataFrame, keys:
         else:
             merged = latest_per_key(merged, keys, order or [], columns)
     versions = _versions(spark, table_path)
-    target = f"{table_path.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
+    number = versions[-1][0] + 1 if versions else 1
+    # Each attempt writes its own folder, so a retried merge never meets a half-written one.
+    target = f"{table_path.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
