@@ -137,3 +137,31 @@ def test_taste_clusters_cover_raters(spark):
     clusters = models.user_taste_clusters(spark, d)
     assert clusters.select("user_id").distinct().count() == clusters.count() > 0
     assert {r.cluster for r in clusters.collect()} <= set(range(6))
+
+
+def test_bias_model_on_the_tables_is_the_exact_minimizer(spark):
+    import numpy as np
+    d = os.path.join(data_root(), "odd")
+    got = {(r.kind, r.id): (r.n, r.bias) for r in models.rating_bias_model(spark, d).collect()}
+    cur = current_ratings(spark.read.parquet(f"{d}/ratings.parquet")).collect()
+    users = sorted({r.user_id for r in cur})
+    films = sorted({r.movie_id for r in cur})
+    ui = {u: i for i, u in enumerate(users)}
+    fi = {f: len(users) + i for i, f in enumerate(films)}
+    a = np.eye(len(users) + len(films)) * 10.0
+    b = np.zeros(len(users) + len(films))
+    mu = sum(r.rating for r in cur) / len(cur)
+    for r in cur:
+        x, y = ui[r.user_id], fi[r.movie_id]
+        a[x, x] += 1
+        a[y, y] += 1
+        a[x, y] += 1
+        a[y, x] += 1
+        b[x] += r.rating - mu
+        b[y] += r.rating - mu
+    exact = np.linalg.solve(a, b)
+    assert len(got) == len(users) + len(films)
+    for u in users:
+        assert abs(got[("user", u)][1] - exact[ui[u]]) < 1e-4
+    for f in films:
+        assert abs(got[("movie", f)][1] - exact[fi[f]]) < 1e-4
