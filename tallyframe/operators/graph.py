@@ -56,27 +56,38 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_iter: int = 100000) -> DataFrame:
-    """Undirected components labelled by their least id (min-label propagation).
+                         max_iter: int = 100) -> DataFrame:
+    """Undirected components labelled by their least id.
 
-    Returns ``id``, ``component``. A step sends labels only from nodes whose
-    label changed in the step before; it stops when no label changes.
+    ``nodes``: column ``id``; ``edges``: ``src``, ``dst``. Returns ``id``, ``component``.
+    Alternates two steps until nothing changes: every node first hands its
+    least neighbour to its greater neighbours, then to its lesser ones. Each
+    component shrinks to a star around its least id in a number of steps that grows
+    with the logarithm of its size, however long its paths are.
     """
     steps = StepTables(spark, "components")
-    both, _ = steps.write(edges.select("src", "dst")
-                          .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(),
-                          pinned=True)
-    labels, _ = steps.write(nodes.select("id", F.col("id").alias("component"), F.lit(True).alias("moved")))
+
+    def least_of(pairs: DataFrame) -> DataFrame:
+        return pairs.join(pairs.groupBy("src").agg(F.min("dst").alias("least")), "src")
+
+    state = (F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("digest"))
+    links = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .where("src > dst").distinct())
+    links, before = steps.write(links, *state)
     for _ in range(max_iter):
-        changed = labels.where("moved").select(F.col("id").alias("src"), F.col("component").alias("offer"))
-        offers = both.join(changed, "src").groupBy("dst").agg(F.min("offer").alias("offer"))
-        new = (labels.join(offers.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("moved")))
-        labels, st = steps.step(new, F.count(F.when(F.col("moved"), 1)).alias("n_moved"))
-        if not st["n_moved"]:
-            break
-    return labels.select("id", "component")
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        outer = (least_of(both).where("dst > src or dst = least")
+                 .select(F.greatest("src", "dst").alias("src"),
+                         F.when(F.col("dst") > F.col("src"), F.least("src", "least")).otherwise(F.col("dst")).alias("dst"))
+                 .distinct())
+        inner = least_of(outer)
+        moved = inner.where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        links, now = steps.write(inner.select("src", F.col("least").alias("dst")).unionByName(moved).distinct(), *state)
+        if now == before:
+            return (nodes.join(links.withColumnRenamed("src", "id"), "id", "left")
+                    .select("id", F.coalesce("dst", "id").alias("component")))
+        before = now
+    raise RuntimeError(f"components did not settle in {max_iter} steps")
 
 
 def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: int = 100000) -> DataFrame:
