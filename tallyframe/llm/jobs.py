@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm import bpe, credentials, language, lm, packing, quality, syncmers, toxicity, vectors
+from tallyframe.llm import bpe, credentials, language, lm, packing, quality, shingle_join, syncmers, toxicity, vectors
 
 
 def tokenizer_file() -> str:
@@ -48,6 +48,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents, as components of links between their shingle sets."""
+    return shingle_join.link_documents(table(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document with a model whose labels leave out a fifth of them."""
     return toxicity.held_out_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
