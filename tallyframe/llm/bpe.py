@@ -56,6 +56,7 @@ class Vocabulary:
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.decimal = list(map(str, range(max(self.token_bytes) + 1)))
         self.merge = lru_cache(100_000)(self._merge)
 
     def _merge(self, piece: str) -> tuple[int, ...]:
@@ -109,19 +110,21 @@ class TextEncoder:
     def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], encode_text: Callable[[str], bytes],
                  specials: Iterable[str]):
         self.encode_new, self.encode_text, self.specials = encode_new, encode_text, tuple(specials)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by word, without the space before it
         self.odd: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts = [[" " + x if i else x for i, x in enumerate(t.split(" "))] for t in texts]
-        new = list({x for p in parts for x in p} - self.known.keys())
-        self.known.update(zip(new, self.encode_new(new)))
-        self.odd.update(x for x in new if x[:1] == " " and (len(x) == 1 or x[1].isspace()))
+        parts = [t.split(" ") for t in texts]
+        starts = dict.fromkeys(p.pop(0) for p in parts) if texts else {}
+        starts.update(zip(starts, self.encode_new(list(starts))))
+        new = list(set().union(*parts) - self.known.keys())
+        self.known.update(zip(new, self.encode_new([" " + x for x in new])))
+        self.odd.update(x for x in new if not x or x[0].isspace())
         get = self.known.__getitem__
         return [self.encode_text(t) if not self.odd.isdisjoint(p) or any(s in t for s in self.specials)
-                else b"".join(map(get, p)) for t, p in zip(texts, parts)]
+                else starts[t.partition(" ")[0]] + b"".join(map(get, p)) for t, p in zip(texts, parts)]
 
 
 def pack(ids: Iterable[int]) -> bytes:
@@ -212,13 +215,17 @@ class Lexicon:
         return found
 
 
-def frequent_words(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
-    """The ``size`` most frequent space-separated words of all texts, with the space before them."""
-    return (docs.select(F.explode(F.split(text, " ")).alias("word"))
-            .groupBy("word").count()
-            .where("word != ''")
-            .orderBy(F.desc("count"), "word").limit(size)
-            .select(F.concat(F.lit(" "), "word").alias("word")))
+def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[str]:
+    """Space-separated words, with the space before them, that make up at least one in ``size`` words of all texts.
+
+    There can be no more than ``size`` of them, so the list is safe to collect.
+    """
+    path = scratch_path(docs.sparkSession, "words")
+    (docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
+     .groupBy("word").agg(F.count("*").alias("n")).write.parquet(path))
+    counts = docs.sparkSession.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [" " + r.word for r in counts.where(F.col("n") * size >= total).select("word").collect()]
 
 
 def publish_lexicon(spark: SparkSession, words: Iterable[str], tokenizer: str) -> str:
@@ -245,15 +252,14 @@ def _encoder(name: str, tokenizer: str) -> TextEncoder:
     return TextEncoder(encode_new, lambda text: pack(vocab.encode(text)), vocab.special)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 100_000, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000_000, text: str = "text") -> DataFrame:
     """Token ids of every whole text: columns ``doc_id`` and ``ids`` (packed 32-bit numbers).
 
     ``tokenizer`` is the path of a byte-level BPE file, present on every node.
-    ``lexicon_words`` bounds the lexicon and changes only the speed. A null or
+    A word is in the lexicon if it makes up one in ``lexicon_words`` of all; this changes only the speed. A null or
     empty text has no ids; repeated rows each keep their row.
     """
-    name = publish_lexicon(docs.sparkSession, [r.word for r in frequent_words(docs, lexicon_words, text).collect()],
-                           tokenizer)
+    name = publish_lexicon(docs.sparkSession, frequent_words(docs, lexicon_words, text), tokenizer)
     return map_texts(docs, lambda texts: [_encoder(name, tokenizer).encode(texts.to_pylist())], "ids binary", text=text)
 
 
@@ -262,20 +268,20 @@ def decode(ids: np.ndarray, vocab: Vocabulary) -> str:
     return b"".join(map(vocab.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 100_000) -> DataFrame:
+def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000_000) -> DataFrame:
     """Encode every text and decode its ids; per document the number of ids and digests of ids and text.
 
     The ids are digested as decimal numbers joined by commas, the text as UTF-8.
     Null and empty texts give 0 ids and the digests of empty strings.
     """
-    name = publish_lexicon(docs.sparkSession, [r.word for r in frequent_words(docs, lexicon_words).collect()], tokenizer)
+    name = publish_lexicon(docs.sparkSession, frequent_words(docs, lexicon_words), tokenizer)
 
     def digests(texts: pa.StringArray) -> tuple[list, list, list]:
         vocab = vocabulary(tokenizer)
         rows = []
         for packed in _encoder(name, tokenizer).encode(texts.to_pylist()):
             ids = np.frombuffer(packed, "<u4")
-            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+            rows.append((len(ids), hashlib.sha256(",".join(map(vocab.decimal.__getitem__, ids.tolist())).encode()).hexdigest(),
                          hashlib.sha256(decode(ids, vocab).encode()).hexdigest()))
         return tuple(map(list, zip(*rows)))
 

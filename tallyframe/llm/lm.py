@@ -6,8 +6,9 @@ own, all others share 128 units by their last two bytes. Within a shared unit, w
 shares of their counts in the training texts, with one place for unknown words.
 So probabilities add up to one over all known words and the unknown one.
 
-Word counts cover every training text and stay in a table. The counts of the 131072 most
-frequent words travel with the tasks; all other words are looked up in the table by a join.
+Word counts cover every training text and stay in a table. The counts of words that make up at least
+one in 2^20 of all, which can't be more than 2^20 words, travel with the tasks; all other words are
+looked up in the table by a join.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ OWN, SHARED = 128, 128
 UNITS = OWN + SHARED
 #: Unit that stands before the start of a text, in contexts only.
 START = UNITS
-CARRIED = 1 << 17
+CARRIED = 1 << 20
 END = np.int64(-1)
 
 #: Units before a token that predict it, and numbers per unit.
@@ -103,7 +104,8 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     words = counts.where(F.col("hash") != int(END))
-    top = words.orderBy(F.desc("n"), "hash").limit(CARRIED).toArrow()
+    tokens = words.agg(F.sum("n")).first()[0] or 0
+    top = words.where(F.col("n") * CARRIED >= tokens).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, n, ending = (top[c].to_numpy() for c in ("hash", "n", "ending"))
     rank = np.arange(len(n))
     unit = np.where(rank < OWN - 1, rank + 1, OWN + ending)
