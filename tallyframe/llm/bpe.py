@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import json
 import os
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ from tallyframe.session import scratch_path
 #: The split of byte-level BPE into pieces that merges never cross.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words that one worker remembers between texts.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -128,7 +129,8 @@ class TextEncoder:
 
 
 def pack(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<u4").tobytes()
+    ids = tuple(ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def minimal_transducer(words: list[bytes], ids: list[bytes]) -> np.ndarray:
