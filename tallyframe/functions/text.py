@@ -62,7 +62,7 @@ def tokenize(text: Column | str, chars: str = "|") -> Column:
 
     A null text gives an empty list.
     """
-    cls = "[" + "".join("\\" + c for c in chars) + "]"
+    cls = "[" + "".join(c if c.isalnum() else "\\" + c for c in chars) + "]"
     return F.array_remove(F.split(F.coalesce(_col(text), F.lit("")), cls, -1), "")
 
 

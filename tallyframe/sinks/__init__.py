@@ -38,13 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def guard_output(df: DataFrame, path: str) -> None:
-    """Refuse an output path that holds, equals or lies beside any input file of ``df``."""
+    """Refuse an output path that equals or holds any input file of ``df``, which writing would delete."""
     spark = df.sparkSession
     target = qualified(spark, path)
     for f in df.inputFiles():
         src = qualified(spark, f)
-        folder = src.rsplit("/", 1)[0]
-        if src == target or src.startswith(target + "/") or target == folder or target.startswith(folder + "/"):
+        if src == target or src.startswith(target + "/"):
             raise ValueError(f"output path {path!r} overlaps input file {f!r}")
 
 

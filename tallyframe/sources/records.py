@@ -46,11 +46,13 @@ def rating_record(line: Column) -> dict[str, Column]:
     f = split_fields(line, "::")
     n = F.size(f)
     rating = parse_int(F.get(f, 2))
+    seconds = parse_long(F.get(f, 3))
     return {
         "user_id": F.get(f, 0),
         "movie_id": F.get(f, 1),
         "rating": rating,
-        "rated_at": F.timestamp_seconds(parse_long(F.get(f, 3))),
+        # null outside the years 1 to 9999, which a timestamp can't be relied on to hold
+        "rated_at": F.timestamp_seconds(F.when(seconds.between(-62135596800, 253402300799), seconds)),
         "reason": F.when(n < 3, F.lit("too_few_fields")).when(rating.isNull(), F.lit("bad_rating")),
     }
 

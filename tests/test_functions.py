@@ -54,6 +54,10 @@ def test_tokenize(spark, text, expected):
     assert one(spark, text, tokenize(F.col("s"), "|")) == expected
 
 
+def test_tokenize_takes_delimiters_literally(spark):
+    assert one(spark, "1d2^3", tokenize(F.col("s"), "d^")) == ["1", "2", "3"]
+
+
 def test_last_field_from_third(spark):
     df = spark.createDataFrame([(["6", "Twin", "extra", "Action"],), (["7", "No Genre"],), (["8", "T", ""],)], "f array<string>")
     assert [r[0] for r in df.select(last_field(F.col("f"), 3)).collect()] == ["Action", None, None]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import landed
 from tallyframe.sources.landed import classify_lines, load_kind
+from tallyframe.sources.records import rating_record
 
 LINES = [
     ("landing/b1/films/movies.dat", 1, "1::Paper Harbor (1995)::Animation|Comedy"),
@@ -70,6 +71,11 @@ def test_rating_lines(spark, lines):
     assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(3, "bad_rating"), (4, "too_few_fields")]
 
 
+def test_a_time_beyond_all_timestamps_is_null(spark):
+    line = spark.createDataFrame([("1::1::4::99999999999999999",)], "line string")
+    assert [tuple(r) for r in line.select(rating_record(F.col("line"))["rated_at"]).collect()] == [(None,)]
+
+
 def test_trip_lines(spark, lines):
     typed, bad = load_kind(lines, "trips")
     got = {r.line_no: (r.region, r.trip_date, r.vehicles, r.trips) for r in typed.collect()}

@@ -203,6 +203,12 @@ def test_output_may_not_overlap_input(spark, tmp_dir):
     assert os.path.exists(src)
 
 
+def test_output_may_lie_beside_the_input(spark, tmp_dir):
+    src = put(tmp_dir, "trips.csv", TRIPS)
+    text_reports.weekday_report(spark, src, f"{tmp_dir}/out/weekdays")
+    assert os.path.exists(src) and os.path.exists(f"{tmp_dir}/out/weekdays/_SUCCESS")
+
+
 def test_command_line_writes_the_report(spark, tmp_dir):
     from tallyframe import cli
     src = put(f"{tmp_dir}/in", "videos.txt", VIDEOS)
