@@ -13,6 +13,7 @@ text is as toxic as its most toxic string.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -140,14 +141,20 @@ def best_strings(letters: Letters, scores: np.ndarray, n_texts: int) -> tuple[np
     return best, at
 
 
-def telling_strings(letters: Letters, toxic: np.ndarray) -> np.ndarray:
+def telling_strings(letters: Letters, toxic: np.ndarray, step: int = 1 << 21) -> np.ndarray:
     """Where strings begin whose first ``MARK`` letters mark toxic texts: few that together cover most of these."""
     n = len(letters.letter)
     if n < MARK:
         return np.zeros(0, np.int64)
-    inside = np.flatnonzero(letters.word[MARK - 1:] == letters.word[:n - MARK + 1])
-    code = sum(letters.letter[inside + i].astype(np.int64) << (5 * i) for i in range(MARK))
-    pairs, first = np.unique(code << 20 | letters.text[inside], return_index=True)
+    parts = []
+    for start in range(0, n - MARK + 1, step):  # strings and their texts, once each; in steps to save memory
+        word = letters.word[start:start + step + MARK - 1]
+        inside = start + np.flatnonzero(word[MARK - 1:] == word[:len(word) - MARK + 1])
+        code = sum(letters.letter[inside + i].astype(np.int64) << (5 * i) for i in range(MARK))
+        pairs, first = np.unique(code << 20 | letters.text[inside], return_index=True)
+        parts.append((pairs, inside[first]))
+    pairs, first = np.unique(np.concatenate([p for p, _ in parts]), return_index=True)
+    place = np.concatenate([at for _, at in parts])[first]
     code, text = pairs >> 20, pairs & ((1 << 20) - 1)
     begins = np.flatnonzero(np.diff(code, prepend=-1))
     bad = np.add.reduceat(toxic[text].astype(int), begins)
@@ -164,7 +171,7 @@ def telling_strings(letters: Letters, toxic: np.ndarray) -> np.ndarray:
             break
         covered[texts.pop(i)] += 1
         chosen.append(i)
-    return np.concatenate([inside[first[ends[i]:ends[i + 1]]][toxic[text[ends[i]:ends[i + 1]]]] for i in chosen]
+    return np.concatenate([place[ends[i]:ends[i + 1]][toxic[text[ends[i]:ends[i + 1]]]] for i in chosen]
                           or [np.zeros(0, np.int64)])
 
 
@@ -249,15 +256,29 @@ def fit_threshold(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float((edges[i] + edges[i + 1]) / 2), 4 / max(1e-3, float(np.std(best)))
 
 
+def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Learn from all labelled rows of one task; gives one row that holds the model."""
+    rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.bool_())]))
+    rows = rows.sort_by("doc_id")  # the same model whatever order the rows arrive in
+    model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "middle": model.middle}])
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from at most ``sample`` toxic and as many clean labelled documents, chosen by a hash of doc_id."""
+    """Learn from at most ``sample`` toxic and as many clean labelled documents, chosen by a hash of doc_id.
+
+    One task reads these documents; the driver receives only the model.
+    """
     order = (F.xxhash64("doc_id"), "doc_id")
     known = labels.where("doc_id is not null").select("doc_id", "toxic")
     chosen = known.where("toxic = 1").orderBy(*order).limit(sample).unionByName(
         known.where("toxic = 0").orderBy(*order).limit(sample))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").toArrow()
-    rows = rows.sort_by("doc_id")  # the same model whatever order the rows arrive in
-    return fit(rows["text"].cast(pa.string()).combine_chunks(), rows["toxic"].to_numpy() == 1)
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    found = (rows.select(F.col("doc_id").cast("long"), "text", (F.col("toxic") == 1).alias("toxic")).repartition(1)
+             .mapInArrow(fit_rows, "weights binary, slope double, middle double").collect())
+    if not found:  # no labelled text at all
+        return fit(pa.array([], pa.string()), np.zeros(0, bool))
+    return ToxicityModel(np.frombuffer(found[0].weights, np.float32), found[0].slope, found[0].middle)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], name: str = "score") -> DataFrame:
