@@ -10,8 +10,10 @@ from the last committed batch.
 
 The public jobs take ``(spark, data_dir)``, run the stream until all
 currently available files are consumed, and return the result table.
-Windows and sessions still open when the input ends are closed by a final
-flush that recomputes only the open tail of each key.
+Files are read by modification time, which says nothing about the times of their
+rows once a table was copied or compacted. So no job relies on a watermark, which would
+drop rows: whether a row is too late is told from the row alone, and what earlier
+batches have kept is matched or added up.
 """
 
 from __future__ import annotations
@@ -74,19 +76,47 @@ def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataF
 
 # ---------------------------------------------------------------- dedup
 
-def dedup_ratings(spark: SparkSession, source: str, state_dir: str, watermark: str = "1 hour") -> DataFrame:
-    """Append each distinct ratings row once to ``<state_dir>/table``.
+def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` have written to ``table``; None if there are none."""
+    if not path_exists(spark, table):
+        return None
+    return spark.read.parquet(table).where(F.col("batch_id") < batch_id)
 
-    Redeliveries share received_at, so the dedup state is bounded by a
-    watermark on received_at.
+
+def unseen_rows(batch: DataFrame, stored: DataFrame | None, time: str) -> DataFrame:
+    """Distinct rows of ``batch`` that ``stored`` doesn't hold; nulls equal each other.
+
+    Equal rows share ``time``, so only stored rows in the batch's range of it are read.
     """
-    stream = stream_table(spark, source)
-    cols = stream.columns
-    out = f"{state_dir}/table"
-    _run(stream.withWatermark("received_at", watermark).dropDuplicates(cols)
-         .writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", f"{state_dir}/checkpoint").outputMode("append"))
-    return spark.read.parquet(out)
+    rows = batch.distinct()
+    if stored is None:
+        return rows
+    low, high = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    near = F.col(time).isNull()
+    if low is not None:
+        near |= F.col(time).between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+    old = stored.where(near).select(*[F.col(c).alias(f"_old_{c}") for c in batch.columns])
+    return rows.join(old, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in batch.columns], "left_anti")
+
+
+def _store_distinct(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
+    """Append each distinct row of a ratings stream once to ``<state_dir>/table``."""
+    table = f"{state_dir}/table"
+    columns = stream.columns
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_rows(batch, _earlier_batches(batch.sparkSession, table, batch_id), "received_at")
+        new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.parquet(table).select(*columns)
+
+
+def dedup_ratings(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+    """Append each distinct ratings row once to ``<state_dir>/table``, in whatever order the files arrive."""
+    return _store_distinct(spark, stream_table(spark, source), state_dir)
 
 
 def rating_stream_dedup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -199,31 +229,24 @@ def _counted(rows: DataFrame, lateness_seconds: int) -> DataFrame:
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, state_dir: str, lateness_seconds: int = 3600) -> DataFrame:
-    """Per (hour of rated_at, film): counted rows and valid ratings, each window emitted once.
+    """Per (hour of rated_at, film): counted rows and valid ratings, one row per window.
 
-    A row counts only if it arrives before its window's end plus the allowed
+    A row counts only if it was received before its window's end plus the allowed
     lateness; the others are dropped and counted in the ``late_rows``
-    metric of the query progress. The watermark on rated_at trails by the
-    lateness, so a window closes exactly when no row may still count.
+    metric of the query progress. Every batch stores its own counts per window, and
+    the windows add them up, so neither batch sizes nor the order of files matter.
     """
     stream = stream_table(spark, source)
     late = F.unix_micros("received_at") >= (F.unix_seconds(hour_start(F.col("rated_at"))) + 3600 + lateness_seconds) * 1_000_000
     observed = stream.observe("late_rows", F.count(F.when(late, 1)).alias("late_rows"))
-    counted = _counted(observed, lateness_seconds)
-    windows = (counted.withWatermark("rated_at", f"{lateness_seconds} seconds")
-               .groupBy(F.window("rated_at", "1 hour"), "movie_id")
-               .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(in_range("rating"), 1)).alias("n_valid"))
-               .select(F.col("window.start").alias("window_start"), "movie_id", "n_rows", "n_valid"))
     out = f"{state_dir}/windows"
-    _run(windows.writeStream.format("parquet").option("path", out).outputMode("append")
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    emitted = _read_parquet_or_empty(spark, out, _HOURLY_SCHEMA)
-    # End of input: windows after each film's last emitted window are still open.
-    last = emitted.groupBy("movie_id").agg(F.max("window_start").alias("_last"))
-    tail = (_counted(spark.read.parquet(source), lateness_seconds)
-            .join(last, "movie_id", "left")
-            .where(F.col("_last").isNull() | (hour_start(F.col("rated_at")) > F.col("_last"))))
-    return emitted.unionByName(_hourly(tail))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _hourly(_counted(batch, lateness_seconds)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    _run(observed.writeStream.foreachBatch(count).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    return (_read_parquet_or_empty(spark, out, _HOURLY_SCHEMA).groupBy("window_start", "movie_id")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_valid").alias("n_valid")))
 
 
 def rating_stream_hourly_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -239,40 +262,22 @@ FROM ratings WHERE epoch(received_at) < floor(epoch(rated_at) / 3600) * 3600 + 7
 GROUP BY 1, 2"""
 
 
-_SESSION_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, n_rows bigint, n_movies bigint"
-
-
 def _used(rows: DataFrame, lateness_seconds: int) -> DataFrame:
     return rows.where(F.unix_micros("received_at") <= F.unix_micros("rated_at") + lateness_seconds * 1_000_000)
 
 
 def sessions_stream(spark: SparkSession, source: str, state_dir: str, gap_minutes: int = 30,
                     lateness_seconds: int = 86400) -> DataFrame:
-    """Close rater sessions (gap ``gap_minutes``) as ratings stream in; each emitted once.
+    """Rater sessions (gap ``gap_minutes``) over all ratings that streamed in, one row per session.
 
     Rows arriving more than the lateness after rated_at are not used. Exact
-    repeats count once. The watermark on rated_at trails by the lateness, so
-    no used row arrives after its session was emitted.
+    repeats count once. The used rows are kept, since a file read later may still
+    join two sessions.
     """
-    stream = _used(stream_table(spark, source), lateness_seconds)
-    cols = stream.columns
-    sessions = (stream.withWatermark("rated_at", f"{lateness_seconds} seconds").dropDuplicates(cols)
-                .groupBy("user_id", F.session_window("rated_at", f"{gap_minutes} minutes"))
-                .agg(F.min("rated_at").alias("session_start"), F.max("rated_at").alias("session_end"),
-                     F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("movie_id")).cast("bigint").alias("n_movies"))
-                .drop("session_window"))
-    out = f"{state_dir}/sessions"
-    _run(sessions.writeStream.format("parquet").option("path", out).outputMode("append")
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    emitted = _read_parquet_or_empty(spark, out, _SESSION_SCHEMA)
-    # End of input: each rater's rows after their last emitted session form the open sessions.
-    last = emitted.groupBy("user_id").agg(F.max("session_end").alias("_last"))
-    tail = (_used(spark.read.parquet(source), lateness_seconds).distinct()
-            .join(last, "user_id", "left")
-            .where(F.col("_last").isNull() | (F.col("rated_at") > F.col("_last"))).drop("_last"))
-    closed = sessionize(tail, "user_id", "rated_at", gap_minutes * 60,
-                        measures={"n_rows": F.count(F.lit(1)), "n_movies": F.countDistinct("movie_id")})
-    return emitted.unionByName(closed.select(*emitted.columns))
+    rows = _store_distinct(spark, _used(stream_table(spark, source), lateness_seconds), state_dir)
+    sessions = sessionize(rows, "user_id", "rated_at", gap_minutes * 60,
+                          measures={"n_rows": F.count(F.lit(1)), "n_movies": F.countDistinct("movie_id")})
+    return sessions.select("user_id", "session_start", "session_end", "n_rows", "n_movies")
 
 
 def rating_stream_user_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -298,18 +303,18 @@ def ingest_landed(spark: SparkSession, source: str, state_dir: str) -> DataFrame
 
     A batch's output goes to folders named by its batch id and is written
     with overwrite, so a replayed batch replaces its own earlier attempt.
-    Files already loaded by an earlier batch are skipped; the list of loaded
-    files is itself such a per-batch table.
+    Lines already loaded by an earlier batch are skipped; the list of loaded
+    lines is itself such a per-batch table. A file's lines may come in several batches.
     """
     stream = stream_table(spark, source)
     root = state_dir.rstrip("/")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        seen = f"{root}/files"
-        earlier = (s.read.parquet(seen).where(F.col("batch_id") < batch_id).select("file_name")
-                   if path_exists(s, seen) else None)
-        lines = batch if earlier is None else batch.join(earlier, "file_name", "left_anti")
+        seen = f"{root}/lines"
+        earlier = _earlier_batches(s, seen, batch_id)
+        lines = batch if earlier is None else batch.join(
+            earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         lines = lines.cache()
         tag = f"batch_id={batch_id}"
         for kind in KINDS:
@@ -319,7 +324,7 @@ def ingest_landed(spark: SparkSession, source: str, state_dir: str) -> DataFrame
         other = lines.where(file_kind(F.col("file_name")) == "other").select(
             "file_name", "line_no", F.lit("other").alias("kind"), F.lit("unknown_kind").alias("reason"), "line")
         other.write.mode("overwrite").parquet(f"{root}/quarantine/other/{tag}")
-        lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{seen}/{tag}")
+        lines.select("file_name", "line_no").write.mode("overwrite").parquet(f"{seen}/{tag}")
         lines.unpersist()
 
     _run(stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{root}/checkpoint"))

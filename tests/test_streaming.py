@@ -6,15 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallyframe.plans import movies as movie_jobs
 from tallyframe.plans import trips as trip_jobs
 from tallyframe.plans import videos as video_jobs
 from tallyframe.streaming import jobs as streams
+from tests.conftest import data_root
 from tests.helpers import assert_rows_match, duck, rows_of, sql_rows
 
 UTC = dt.timezone.utc
@@ -139,3 +142,33 @@ def test_landed_ingest_restart_and_seen_files(spark, tmp_dir):
     assert got == {"movies": (1, 1), "ratings": (1, 0), "trips": (1, 0), "videos": (1, 0), "scores": (0, 0)}
     first_two = staged(os.path.join(tmp_dir, "batch"), "landed_lines", deliveries, LINE_TYPES, 2)
     assert landed.movie_lines_load(spark, first_two).count() == got["movies"][0]
+
+
+def scattered(table, n_files):
+    """The rows of a small table dealt at random over many files."""
+    rows = pq.read_table(os.path.join(data_root(), "sf0.001", f"{table}.parquet"))
+    deliveries = [[] for _ in range(n_files)]
+    rng = random.Random(5)
+    for row in zip(*[c.to_pylist() for c in rows.columns]):
+        rng.choice(deliveries).append(row)
+    return deliveries, rows.schema
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.rating_stream_dedup, streams.RATING_STREAM_DEDUP_SQL),
+    (streams.rating_stream_hourly_counts, streams.RATING_STREAM_HOURLY_COUNTS_SQL),
+    (streams.rating_stream_user_sessions, streams.RATING_STREAM_USER_SESSIONS_SQL),
+])
+def test_many_files_in_any_order(spark, tmp_dir, job, sql):
+    deliveries, schema = scattered("ratings", 230)
+    state = os.path.join(tmp_dir, "state")
+    job(spark, staged(tmp_dir, "ratings", deliveries, schema, 120), state_dir=state).collect()
+    data = staged(tmp_dir, "ratings", deliveries, schema, len(deliveries))
+    assert_rows_match(rows_of(job(spark, data, state_dir=state)), sql_rows(duck(data), sql))
+
+
+def test_landed_files_that_span_batches(spark, tmp_dir):
+    deliveries, schema = scattered("landed_lines", 130)
+    data = staged(tmp_dir, "landed_lines", deliveries, schema, len(deliveries))
+    got = rows_of(streams.landed_incremental_ingest(spark, data))
+    assert got == rows_of(streams.landed_incremental_ingest(spark, os.path.join(data_root(), "sf0.001")))
