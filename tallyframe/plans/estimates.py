@@ -93,9 +93,14 @@ def heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Independent Bernoulli sample of valid ratings, the same fraction per star level."""
-    valid = valid_ratings(ratings)
-    return valid.sampleBy("rating", {r: fraction for r in range(1, 6)}, seed)
+    """Independent Bernoulli sample of valid ratings, the same fraction per star level.
+
+    ``ratings`` is read from Parquet. A hash of the seed, the file and the row's place there
+    decides on a row, so the same input gives the same sample however a scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.pmod(place, F.lit(1 << 53)) / float(1 << 53)
+    return valid_ratings(ratings.select("*", draw.alias("_draw"))).where(F.col("_draw") < fraction).drop("_draw")
 
 
 def stratified_rating_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:

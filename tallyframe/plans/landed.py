@@ -128,7 +128,7 @@ def write_report(report: DataFrame, keys: list[str], values: list[str], path: st
 
 
 def run_file_reports(lines: DataFrame, out_dir: str, k: int = 10) -> None:
-    """Write the four file reports and every kind's quarantine under ``out_dir``."""
+    """Write the four file reports, the best stored scores and every kind's quarantine under ``out_dir``."""
     out = out_dir.rstrip("/")
     genres = genre_report(lines)
     write_report(genres, ["genre"], ["n"], f"{out}/genre_counts", [F.col("genre").cast("binary")])
@@ -141,6 +141,9 @@ def run_file_reports(lines: DataFrame, out_dir: str, k: int = 10) -> None:
     cats = video_file_top_categories(lines, k)
     write_report(cats, ["category"], ["avg_rating"], f"{out}/top_categories",
                  [F.col("avg_rating").asc(), F.col("category").cast("binary").asc()])
+    scores = stored_score_top_k(lines, k)
+    write_report(scores, ["label"], ["score"], f"{out}/top_scores",
+                 [F.col("score").asc(), F.col("label").cast("binary").asc()])
     quarantine = None
     for kind in ("movies", "ratings", "trips", "videos", "scores"):
         q = load_kind(lines, kind)[1]

@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import weekday_label
@@ -126,9 +126,18 @@ def _als(rank: int = 8, reg: float = 1.0, iters: int = 6, seed: int = 7, col: st
                ratingCol=col, coldStartStrategy="nan", nonnegative=False, checkpointInterval=5)
 
 
-def _ids(df: DataFrame) -> DataFrame:
-    """ALS needs 32-bit ids; ids outside that range raise inside ALS."""
-    return df.withColumn("user", F.col("user_id").cast("int")).withColumn("item", F.col("movie_id").cast("int"))
+def dense_ids(ids: DataFrame, name: str, number: str, parts: int = 1024) -> DataFrame:
+    """Number the distinct ids in column ``name`` from 0, as the 32-bit numbers that ALS needs.
+
+    Ids are numbered within hashed parts; only the sizes of the parts meet in one task.
+    """
+    split = ids.select(name).distinct().withColumn("_part", F.pmod(F.xxhash64(name), F.lit(parts)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = split.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_part").orderBy(name)) - 1
+    return (split.withColumn("_rank", rank).join(starts, "_part")
+            .select(name, (F.col("_start") + F.col("_rank")).cast("int").alias(number)))
 
 
 def predict_later_ratings(ratings: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
@@ -137,6 +146,7 @@ def predict_later_ratings(ratings: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF
     prediction = mu + b_u + b_i + ALS factors fitted to the residuals of the
     bias model; only raters and films seen in training are predicted.
     """
+    checkpoint_root(ratings.sparkSession)
     current = current_ratings(ratings)
     train = current.where(F.col("rated_at") < F.lit(cutoff))
     test = (current.where(F.col("rated_at") >= F.lit(cutoff))
@@ -145,8 +155,10 @@ def predict_later_ratings(ratings: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF
     mu, user, film = fit_biases(train)
     resid = (train.join(user.select("user_id", "b_u"), "user_id").join(film.select("movie_id", "b_i"), "movie_id")
              .withColumn("resid", F.col("rating") - mu - F.col("b_u") - F.col("b_i")))
-    model = _als(col="resid").fit(_ids(resid))
-    scored = model.transform(_ids(test))
+    users = dense_ids(user, "user_id", "user").checkpoint()
+    items = dense_ids(film, "movie_id", "item").checkpoint()
+    model = _als(col="resid").fit(resid.join(users, "user_id").join(items, "movie_id"))
+    scored = model.transform(test.join(users, "user_id").join(items, "movie_id"))
     return (scored.join(user.select("user_id", "b_u"), "user_id").join(film.select("movie_id", "b_i"), "movie_id")
             .select("user_id", "movie_id", "rating",
                     (F.lit(mu) + F.col("b_u") + F.col("b_i")
@@ -158,53 +170,64 @@ def rating_predictions_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_later_ratings(tables.ratings(spark, data_dir))
 
 
+def fit_tastes(ratings: DataFrame) -> tuple[ALSModel, DataFrame, DataFrame, float]:
+    """Factors for current ratings less the mean and the rater's offset.
+
+    Returns the model, raters (user_id, user, b_u), films (movie_id, item) and the mean.
+    What a film is rated above others is part of its factors, so
+    the order of factor scores is the order of predicted ratings.
+    """
+    checkpoint_root(ratings.sparkSession)
+    current = current_ratings(ratings)
+    mu, user, film = fit_biases(current)
+    users = user.select("user_id", "b_u").join(dense_ids(user, "user_id", "user"), "user_id").checkpoint()
+    items = dense_ids(film, "movie_id", "item").checkpoint()
+    rest = (current.join(users, "user_id").join(items, "movie_id")
+            .withColumn("score", F.col("rating") - mu - F.col("b_u")))
+    return _als(col="score", reg=0.3).fit(rest), users, items, mu
+
+
 def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Top k films per rater among films they have not rated, by a model fitted on all
-    current ratings (bias model plus ALS factors on the residuals).
+    """Top k films per rater among films they have not rated, by predicted rating."""
+    check_k(k)
+    model, users, items, mu = fit_tastes(ratings)
+    return best_unrated(model, users, items, mu, movies, ratings, k)
+
+
+def best_unrated(model: ALSModel, users: DataFrame, items: DataFrame, mu: float, movies: DataFrame,
+                 ratings: DataFrame, k: int) -> DataFrame:
+    """The k unrated films with the highest predicted rating per rater.
 
     Candidates come from ALS's blocked top-n scoring. Raters whose top n are
     mostly already rated get a larger n in the next pass, until every
     rater has k unrated films or n covers the whole catalog, so no rater's
     list is cut short.
     """
-    check_k(k)
-    spark = ratings.sparkSession
-    checkpoint_root(spark)
-    current = current_ratings(ratings)
-    mu, user, film = fit_biases(current)
-    resid = (current.join(user.select("user_id", "b_u"), "user_id").join(film.select("movie_id", "b_i"), "movie_id")
-             .withColumn("score", F.col("rating") - mu - F.col("b_u") - F.col("b_i")))
-    # Rank by the full model: fold the film offset into the item factors' target by
-    # fitting on residuals and adding b_i back when ranking.
-    model = _als(col="score").fit(_ids(resid))
     # Any rating row marks a film as rated, whatever its value.
-    rated = _ids(ratings.select("user_id", "movie_id").distinct()).select("user", "item")
-    n_items = film.count()
-    pending = user.select(F.col("user_id").cast("int").alias("user")).checkpoint()
+    rated = (ratings.select("user_id", "movie_id").distinct().join(users, "user_id").join(items, "movie_id")
+             .select("user", "item"))
+    n_items = items.count()
+    pending = users.select("user")
     n = k * 4
     found = None
     while True:
         recs = (model.recommendForUserSubset(pending, min(n, n_items))
                 .select("user", F.explode("recommendations").alias("rec"))
-                .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("f"))
+                .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
                 .join(rated, ["user", "item"], "left_anti"))
-        enough = recs.groupBy("user").agg(F.count(F.lit(1)).alias("c"))
         if n >= n_items:
             done_users = pending
         else:
-            done_users = enough.where(F.col("c") >= k).select("user")
+            done_users = recs.groupBy("user").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select("user")
         batch = recs.join(done_users, "user", "left_semi").checkpoint()
         found = batch if found is None else found.unionByName(batch)
         pending = pending.join(done_users, "user", "left_anti").checkpoint()
         if n >= n_items or pending.count() == 0:
             break
         n *= 4
-    scored = (found.join(film.select(F.col("movie_id").cast("int").alias("item"), "b_i"), "item")
-              .select(F.col("user").cast("bigint").alias("user_id"), F.col("item").cast("bigint").alias("movie_id"),
-                      (F.col("f") + F.col("b_i")).alias("score")))
+    scored = found.join(items, "item").join(users, "user").select("user_id", "b_u", "movie_id", "score")
     best = top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
-    user_bias = user.select("user_id", "b_u")
-    return (best.join(user_bias, "user_id").join(film_titles(movies), "movie_id", "left")
+    return (best.join(film_titles(movies), "movie_id", "left")
             .select("user_id", F.col("rank").cast("int"), "movie_id", "title",
                     (F.lit(mu) + F.col("b_u") + F.col("score")).alias("predicted_rating")))
 

@@ -26,7 +26,7 @@ from tallyframe.plans.catalog import (
     release_year,
     valid_ratings,
 )
-from tallyframe.sinks import merge_table, overwrite_table
+from tallyframe.sinks import merge_table, overwrite_table, read_merged
 from tallyframe.sources import tables
 
 
@@ -692,10 +692,17 @@ GROUP BY 1, 2 HAVING count(*) >= 20"""
 def merge_catalog(spark: SparkSession, table_path: str, movies: DataFrame) -> DataFrame:
     """Merge a catalog delivery into the clean catalog table keyed by movie_id.
 
-    Ids in the delivery get their cleaned row; other ids are kept. Merging
-    the same delivery again leaves the table unchanged.
+    A film keeps its greatest title and all genres of all deliveries, so the table equals one
+    clean-up over all of them. Merging the same delivery again leaves it unchanged.
     """
-    return merge_table(spark, table_path, clean_catalog(movies), ["movie_id"], mode="replace")
+    new = clean_catalog(movies)
+    stored = read_merged(spark, table_path)
+    if stored is not None:
+        both = stored.join(new.select("movie_id"), "movie_id", "left_semi").unionByName(new)
+        new = both.groupBy("movie_id").agg(
+            F.max("title").alias("title"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("genres")))).alias("genres"))
+    return merge_table(spark, table_path, new, ["movie_id"], mode="replace")
 
 
 def merge_current_ratings(spark: SparkSession, table_path: str, ratings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -165,3 +166,35 @@ def test_bias_model_on_the_tables_is_the_exact_minimizer(spark):
         assert abs(got[("user", u)][1] - exact[ui[u]]) < 1e-4
     for f in films:
         assert abs(got[("movie", f)][1] - exact[fi[f]]) < 1e-4
+
+
+def test_recommendations_are_the_best_of_all_unrated_films(spark):
+    d = os.path.join(data_root(), "odd")
+    far = 1 << 40  # ids beyond 32 bits
+    films = spark.read.parquet(f"{d}/movies.parquet").withColumn("movie_id", F.col("movie_id") + far)
+    ratings = (spark.read.parquet(f"{d}/ratings.parquet").withColumn("user_id", F.col("user_id") + far)
+               .withColumn("movie_id", F.col("movie_id") + far))
+    model, users, items, mu = models.fit_tastes(ratings)
+    raters = {r.user: r for r in users.collect()}
+    named = {r.item: r.movie_id for r in items.collect()}
+    assert sorted(named) == list(range(len(named))) and min(named.values()) >= far
+    user_factors = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    film_factors = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    seen = {(r.user_id, r.movie_id) for r in ratings.collect()}
+    got = {}
+    for r in models.best_unrated(model, users, items, mu, films, ratings, 10).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r.predicted_rating)
+    for user, features in user_factors.items():
+        rater = raters[user]
+        scores = sorted((float(features @ f) for i, f in film_factors.items() if (rater.user_id, named[i]) not in seen), reverse=True)
+        assert np.allclose(got.get(rater.user_id, []), np.array(scores[:10]) + mu + rater.b_u, atol=1e-4)
+
+
+def test_sample_depends_on_the_rows_alone(spark, sf001):
+    want = sorted(map(str, estimates.stratified_rating_sample(spark, sf001).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(map(str, estimates.stratified_rating_sample(spark, sf001).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -153,4 +153,8 @@ def test_file_reports_written(spark, lines, tmp_dir):
     for part in sorted(glob.glob(os.path.join(f"{tmp_dir}/out/top_movies", "part-*"))):
         text += open(part, encoding="utf-8").read().splitlines()
     assert text == ["Twin (2001)\t4.0", "Paper Harbor (1995)\t4.5"]
+    scores = []
+    for part in sorted(glob.glob(os.path.join(f"{tmp_dir}/out/top_scores", "part-*"))):
+        scores += open(part, encoding="utf-8").read().splitlines()
+    assert scores == [f"{r.label}\t{r.score}" for r in landed.stored_score_top_k(lines).collect()] != []
     assert spark.read.parquet(f"{tmp_dir}/out/quarantine").where(F.col("kind") == "scores").count() == 2

@@ -27,8 +27,17 @@ def test_catalog_merge(spark, tmp_dir):
     merged = movies.merge_catalog(spark, path, second)
     again = movies.merge_catalog(spark, path, second)
     assert rows_of(merged) == rows_of(again)
-    ids = {r.movie_id for r in cat.select("movie_id").distinct().collect()}
-    assert {r.movie_id for r in merged.collect()} == ids
+    assert rows_of(merged) == rows_of(movies.clean_catalog(cat))
+
+
+def test_catalog_keeps_the_greatest_title_and_all_genres(spark, tmp_dir):
+    def delivery(*rows):
+        return spark.createDataFrame(rows, "movie_id long, title string, genres string")
+    path = f"{tmp_dir}/catalog"
+    movies.merge_catalog(spark, path, delivery((1, "B (2000)", "Drama|War"), (2, "C (2001)", None)))
+    merged = movies.merge_catalog(spark, path, delivery((1, "A (2000)", "Comedy"), (3, None, "")))
+    assert sorted(map(tuple, merged.collect())) == [
+        (1, "B (2000)", ["Comedy", "Drama", "War"]), (2, "C (2001)", []), (3, None, [])]
 
 
 def test_current_ratings_merge_equals_one_pass(spark, tmp_dir):
