@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.operators.graph import bfs_hops, connected_components, pagerank
 from tallyframe.operators.pairs import pair_sums
+from tallyframe.operators.ranking import sort_by_key, top_k_ascending
 from tallyframe.operators.sessions import sessionize
 from tallyframe.plans.models import fit_biases
 from tallyframe.sinks import merge_table
@@ -177,3 +178,13 @@ def test_merge_table_is_idempotent(spark, tmp_dir):
     assert once == twice == [(1, 11, "c"), (2, 5, "b"), (3, 1, "d")]
     replaced = merge_table(spark, path, spark.createDataFrame([(2, 0, "z")], "k int, t int, v string"), ["k"], mode="replace")
     assert sorted(tuple(r) for r in replaced.collect()) == [(1, 11, "c"), (2, 0, "z"), (3, 1, "d")]
+
+
+def test_rows_come_in_the_stated_order(spark):
+    rows = [("b", 2.0), ("a", 2.0), ("c", 9.0), ("d", 1.0), ("e", 5.0), ("f", float("nan")), ("g", None)]
+    df = spark.createDataFrame(rows, "label string, score double").repartition(4)
+    assert [tuple(r) for r in top_k_ascending(df, "label", "score", 4).collect()] == [
+        ("a", 2.0), ("b", 2.0), ("e", 5.0), ("c", 9.0)]
+    keys = [("B1", "TUE"), ("B1", "FRI"), ("B", "WED"), ("B10", "MON"), ("a", "MON"), (None, "SUN")]
+    ordered = sort_by_key(spark.createDataFrame(keys, "region string, day string").repartition(4), ["region", "day"])
+    assert [tuple(r) for r in ordered.collect()] == sorted(keys, key=lambda r: f"{r[0] or ''},{r[1]}")
