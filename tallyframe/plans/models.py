@@ -99,6 +99,8 @@ def fit_biases(data: DataFrame, reg: float = 10.0, tol: float = 1e-7, max_iter:
         beta = max(rz_next, 0.0) / rz
         if alpha * (st["pmax"] or 0.0) < tol or rz_next <= 0:
             break
+    else:
+        raise RuntimeError(f"rater and film offsets did not settle in {max_iter} steps")
     state = state.select("side", "id", "n", (F.col("x") + alpha * F.col("p")).alias("x"))
     fit_biases.steps = n_steps
     return (mu,

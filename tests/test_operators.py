@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_per_key
@@ -188,3 +189,9 @@ def test_rows_come_in_the_stated_order(spark):
     keys = [("B1", "TUE"), ("B1", "FRI"), ("B", "WED"), ("B10", "MON"), ("a", "MON"), (None, "SUN")]
     ordered = sort_by_key(spark.createDataFrame(keys, "region string, day string").repartition(4), ["region", "day"])
     assert [tuple(r) for r in ordered.collect()] == sorted(keys, key=lambda r: f"{r[0] or ''},{r[1]}")
+
+
+def test_unsettled_offsets_are_an_error(spark):
+    rows = [(u, i, (u * i) % 5 + 1) for u in range(6) for i in range(7) if (u + i) % 3]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_biases(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"), max_iter=1)
