@@ -44,6 +44,16 @@ def trim_white(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
 
 
+def squeeze_white(text: Column | str) -> Column:
+    """Make each run of white space (any in Unicode) one space, with none at the ends."""
+    return F.trim(F.regexp_replace(_col(text), r"\p{IsWhite_Space}+", " "))
+
+
+def strip_white(text: Column | str) -> Column:
+    """Remove surrounding white space of any kind in Unicode; white space inside stays."""
+    return F.regexp_replace(_col(text), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
 def split_fields(text: Column | str, sep: str, keep_trailing: bool = False) -> Column:
     """Split on a literal delimiter of any length.
 

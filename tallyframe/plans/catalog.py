@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import tokenize, trim_space
+from tallyframe.functions.text import strip_white, tokenize, trim_space
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.operators.relational import in_range
 
@@ -32,6 +32,12 @@ def film_genres(movies: DataFrame) -> DataFrame:
     )
 
 
+def clean_film_genres(movies: DataFrame) -> DataFrame:
+    """Distinct (movie_id, genre) with surrounding white space removed and lower-cased."""
+    tokens = movies.select("movie_id", F.explode(tokenize(F.col("genres"), "|")).alias("genre"))
+    return tokens.select("movie_id", F.lower(strip_white("genre")).alias("genre")).where("genre != ''").distinct()
+
+
 def release_year(title: Column) -> Column:
     """The year of a trailing '(YYYY)' once surrounding spaces are removed, else null."""
     return F.regexp_extract(trim_space(title), r"\(([0-9]{4})\)\z", 1).try_cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import trim_white, weekday_label
+from tallyframe.functions.text import strip_white, trim_white, weekday_label
 from tallyframe.functions.time import month_start, utc_date, week_start
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.operators.ranking import top_k_per_group
@@ -323,3 +323,87 @@ SELECT region, count(*) AS n_reports,
   CAST(max((DATE '1970-01-01' + CAST(floor(epoch(reported_at) / 86400) AS INTEGER)) - trip_date) AS INTEGER) AS max_delay_days,
   max(r.n_repeats) AS n_repeats
 FROM d JOIN r USING (region) GROUP BY region"""
+
+
+def merged_reports(trips: DataFrame) -> DataFrame:
+    """The current report per day and region, with spellings of a region's code united."""
+    return current_reports(trips.withColumn("region", F.upper(strip_white("region"))))
+
+
+def capacity_alerts(current: DataFrame, days: int = 28) -> DataFrame:
+    """Reports whose trips per vehicle exceed all those of the region in the ``days`` days before."""
+    before = Window.partitionBy("region").orderBy(F.unix_date("trip_date")).rangeBetween(-days, -1)
+    load = F.col("trips_per_vehicle")
+    return (
+        current.where(F.col("trips").isNotNull() & (F.col("vehicles") > 0))
+        .select("region", "trip_date", "trips", "vehicles", (F.col("trips") / F.col("vehicles")).alias("trips_per_vehicle"))
+        .select("*", F.max(load).over(before).alias(f"max_{days}d"),
+                F.count(load).over(before).cast("int").alias(f"days_{days}d"))
+        .where(load > F.col(f"max_{days}d"))
+    )
+
+
+def region_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a region's vehicles were busier than on any of the 28 days before."""
+    return capacity_alerts(merged_reports(tables.trips(spark, data_dir)))
+
+
+def daily_series(current: DataFrame) -> DataFrame:
+    """One row per region and day from its first to its last report, missing values interpolated by date.
+
+    Each report looks up the nearest values on both sides of it, then fills the
+    days up to the next report, so no calendar is joined.
+    """
+    days = Window.partitionBy("region").orderBy("trip_date")
+    earlier, later = days.rowsBetween(Window.unboundedPreceding, 0), days.rowsBetween(1, Window.unboundedFollowing)
+    measures = ("trips", "vehicles")
+    known = {m: F.when(F.col(m).isNotNull(), F.struct(F.col("trip_date").alias("day"), F.col(m).cast("double").alias("n")))
+             for m in measures}
+    reports = current.select(
+        "region", F.col("trip_date").alias("reported_day"), F.lead("trip_date").over(days).alias("next_day"),
+        *(F.last(known[m], ignorenulls=True).over(earlier).alias(f"{m}_before") for m in measures),
+        *(F.first(known[m], ignorenulls=True).over(later).alias(f"{m}_after") for m in measures))
+    until = F.coalesce(F.date_sub("next_day", 1), F.col("reported_day"))
+    filled = reports.withColumn("trip_date", F.explode(F.sequence("reported_day", until)))
+
+    def value(measure: str):
+        a, b = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+        part = F.date_diff("trip_date", a["day"]) / F.date_diff(b["day"], a["day"])
+        return F.when(a["day"] == F.col("trip_date"), a["n"]).otherwise(a["n"] + (b["n"] - a["n"]) * part).alias(measure)
+
+    return filled.select("region", "trip_date", (F.col("trip_date") == F.col("reported_day")).alias("reported"),
+                         *(value(m) for m in measures))
+
+
+def region_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless daily series of trips and vehicles per region, for charts and forecasts."""
+    return daily_series(merged_reports(tables.trips(spark, data_dir)))
+
+
+_MERGED = _CURRENT.replace("FROM trips", """FROM (SELECT * REPLACE (
+  upper(regexp_replace(region, '^[\\s\\v\\x{85}\\pZ]+|[\\s\\v\\x{85}\\pZ]+$', '', 'g')) AS region) FROM trips)""")
+
+REGION_CAPACITY_ALERTS_SQL = f"""
+WITH l AS (SELECT region, trip_date, trips, vehicles, trips / vehicles AS load FROM ({_MERGED})
+           WHERE trips IS NOT NULL AND vehicles > 0)
+SELECT a.region, a.trip_date, a.trips, a.vehicles, a.load AS trips_per_vehicle, max(b.load) AS max_28d,
+  CAST(count(*) AS INTEGER) AS days_28d
+FROM l a JOIN l b ON a.region = b.region AND a.trip_date - b.trip_date BETWEEN 1 AND 28
+GROUP BY ALL HAVING a.load > max(b.load)"""
+
+REGION_DAILY_SERIES_SQL = f"""
+WITH r AS ({_MERGED}),
+d AS (SELECT region, CAST(unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY)) AS DATE) AS trip_date
+      FROM r GROUP BY region),
+t AS (SELECT region, trip_date, trips FROM r WHERE trips IS NOT NULL),
+v AS (SELECT region, trip_date, vehicles FROM r WHERE vehicles IS NOT NULL)
+SELECT d.region, d.trip_date, r.region IS NOT NULL AS reported,
+  CASE WHEN t0.trip_date = d.trip_date THEN CAST(t0.trips AS DOUBLE) ELSE t0.trips + (CAST(t1.trips AS DOUBLE) - t0.trips)
+    * (d.trip_date - t0.trip_date) / (t1.trip_date - t0.trip_date) END AS trips,
+  CASE WHEN v0.trip_date = d.trip_date THEN CAST(v0.vehicles AS DOUBLE) ELSE v0.vehicles
+    + (CAST(v1.vehicles AS DOUBLE) - v0.vehicles) * (d.trip_date - v0.trip_date) / (v1.trip_date - v0.trip_date) END AS vehicles
+FROM d LEFT JOIN r ON r.region = d.region AND r.trip_date = d.trip_date
+ASOF LEFT JOIN t t0 ON t0.region = d.region AND d.trip_date >= t0.trip_date
+ASOF LEFT JOIN t t1 ON t1.region = d.region AND d.trip_date <= t1.trip_date
+ASOF LEFT JOIN v v0 ON v0.region = d.region AND d.trip_date >= v0.trip_date
+ASOF LEFT JOIN v v1 ON v1.region = d.region AND d.trip_date <= v1.trip_date"""

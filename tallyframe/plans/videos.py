@@ -324,3 +324,36 @@ SELECT category, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views
   CASE WHEN sum(views) > 0 THEN 1000.0 * sum(ratings_count) / sum(views) END AS ratings_per_k_views,
   avg(age_days) AS avg_age_days
 FROM ({_LATEST}) WHERE category IS NOT NULL GROUP BY category"""
+
+
+def growth_leaders(videos: DataFrame, k: int = 10) -> DataFrame:
+    """The k uploaders whose videos gained most views from their first to their last crawl.
+
+    A video's growth goes to the uploader of its last crawl; ties go to the smaller name.
+    """
+    check_k(k)
+    per_video = videos.groupBy("video_id").agg(
+        F.min("crawled_at").alias("first_at"), F.max("crawled_at").alias("last_at"),
+        F.min_by("views", "crawled_at").alias("first_views"),
+        F.max_by(F.struct("views", "uploader"), "crawled_at").alias("last"))
+    per_uploader = (
+        per_video.where("first_at < last_at and last.uploader is not null")
+        .groupBy(F.col("last.uploader").alias("uploader"))
+        .agg(F.count(F.lit(1)).alias("n_videos"), F.sum(F.col("last.views") - F.col("first_views")).alias("view_growth")))
+    order = [F.desc("view_growth"), F.asc("uploader")]
+    best = per_uploader.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "uploader", "n_videos", "view_growth")
+
+
+def uploader_growth_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k uploaders whose total views grew most between crawls."""
+    return growth_leaders(tables.videos(spark, data_dir), k)
+
+
+UPLOADER_GROWTH_LEADERS_SQL = f"""
+WITH c AS (SELECT DISTINCT video_id, crawled_at, views FROM videos),
+g AS (SELECT video_id, views - lag(views) OVER (PARTITION BY video_id ORDER BY crawled_at) AS gain FROM c),
+v AS (SELECT video_id, sum(gain) AS gain FROM g GROUP BY video_id HAVING count(gain) > 0)
+SELECT CAST(row_number() OVER (ORDER BY sum(gain) DESC, uploader) AS INTEGER) AS rank, uploader, count(*) AS n_videos,
+  CAST(sum(gain) AS BIGINT) AS view_growth
+FROM v JOIN ({_LATEST}) l USING (video_id) WHERE uploader IS NOT NULL GROUP BY uploader ORDER BY rank LIMIT 10"""
