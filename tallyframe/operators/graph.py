@@ -98,6 +98,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: i
     adds the ones not reached yet.
     """
     steps = StepTables(spark, "bfs")
+    edges, _ = steps.write(edges.select("src", "dst"), pinned=True)
     visited, _ = steps.write(seed.select("id", F.lit(0).alias("hops")))
     for level in range(1, max_iter + 1):
         frontier = visited.where(F.col("hops") == level - 1).select(F.col("id").alias("src"))
@@ -107,5 +108,5 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, seed: DataFrame, max_iter: i
         visited, st = steps.step(visited.unionByName(reached),
                                  F.count(F.when(F.col("hops") == level, 1)).alias("n"))
         if not st["n"]:
-            break
-    return visited
+            return visited
+    raise RuntimeError(f"nodes are still being reached after {max_iter} steps")

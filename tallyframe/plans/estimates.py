@@ -77,14 +77,12 @@ def approx_view_quantiles_per_category(spark: SparkSession, data_dir: str) -> Da
 def heavy_hitters(ratings: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Films holding at least ``threshold`` of all valid ratings, with their share.
 
-    Per-film counts combine map-side, so exact shares cost one aggregation;
-    only the grand total (one number) reaches the driver.
+    Per-film counts combine map-side, so exact shares cost one aggregation. The
+    total is a subquery over the same counts.
     """
     counts = per_film_totals(ratings).select("movie_id", "n")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return counts.select("movie_id", F.lit(None).cast("double").alias("est_share")).limit(0)
-    return counts.where(F.col("n") >= threshold * total).select("movie_id", (F.col("n") / F.lit(float(total))).alias("est_share"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("movie_id", (F.col("n") / total).alias("est_share")).where(F.col("est_share") >= threshold)
 
 
 def heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import weekday_label
 from tallyframe.operators.materialize import StepTables
 from tallyframe.operators.ranking import check_k, top_k_per_group
-from tallyframe.plans.catalog import current_ratings, film_genres, film_titles, per_film_totals
+from tallyframe.plans.catalog import clean_film_genres, current_ratings, film_titles, per_film_totals
 from tallyframe.plans.trips import current_reports
 from tallyframe.session import checkpoint_root
 from tallyframe.sources import tables
@@ -241,30 +241,27 @@ def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 # ---------------------------------------------------------------- taste clusters
 
-def taste_clusters(movies: DataFrame, ratings: DataFrame, k: int = 6, seed: int = 11,
-                   max_genres: int = 1000) -> DataFrame:
+def taste_clusters(movies: DataFrame, ratings: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """KMeans clusters of raters over their mean rating per genre, centred on their own mean.
 
-    Features: one column per catalog genre (genre names are bounded by the
-    catalog vocabulary and checked against ``max_genres``); a genre the
-    rater never rated counts as 0, i.e. no preference either way.
+    Genre names are compared without case and surrounding white space. A genre
+    the rater never rated counts as 0, i.e. no preference either way.
     """
-    per_user_genre = (per_film_totals(ratings, "user_id").join(film_genres(movies), "movie_id")
-                      .groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
-    per_user = per_film_totals(ratings, "user_id").groupBy("user_id").agg(
+    genres = clean_film_genres(movies)
+    numbered = genres.select("genre").distinct().withColumn("place", F.row_number().over(Window.orderBy("genre")))
+    width = numbered.count()
+    per_film = per_film_totals(ratings, "user_id")
+    per_user = per_film.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
-    genres = [r[0] for r in film_genres(movies).select("genre").distinct().orderBy("genre").limit(max_genres + 1).collect()]
-    if len(genres) > max_genres:
-        raise ValueError(f"more than {max_genres} genre names; normalize the catalog first")
-    wide = (per_user_genre.join(per_user.select("user_id", "avg_rating"), "user_id")
-            .withColumn("pref", F.col("s") / F.col("n") - F.col("avg_rating"))
-            .groupBy("user_id").pivot("genre", genres).agg(F.first("pref")))
-    cols = [f"g{i}" for i in range(len(genres))]
-    wide = wide.toDF("user_id", *cols).fillna(0.0, subset=cols)
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features).select("user_id", F.col("cluster").cast("int"))
-    return clustered.join(per_user, "user_id").select("user_id", "cluster", "n_ratings", "avg_rating")
+    liked = (per_film.join(genres, "movie_id").groupBy("user_id", "genre").agg((F.sum("s") / F.sum("n")).alias("mean"))
+             .join(numbered, "genre").groupBy("user_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("place", "mean"))).alias("means"))
+             .join(per_user, "user_id"))
+    preference = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.coalesce(
+        F.try_element_at("means", i) - F.col("avg_rating"), F.lit(0.0)))
+    raters = liked.select("user_id", "n_ratings", "avg_rating", array_to_vector(preference).alias("features"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(raters)
+    return model.transform(raters).select("user_id", F.col("cluster").cast("int"), "n_ratings", "avg_rating")
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,45 +272,41 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trip forecast
 
 def forecast_trips(trips: DataFrame, test_start: str = "2016-11-01", test_end: str = "2016-12-31",
-                   history_days: int = 84, min_reports: int = 28, outlier_ratio: float = 10.0) -> DataFrame:
-    """Forecast daily trips per region for [test_start, test_end] from earlier reports.
-
-    Per region, from the last ``history_days`` days of training: a weekday
-    profile (mean of the weekday over the overall mean) and a linear trend
-    of the weekday-adjusted series, both from grouped aggregates; reports more
-    than ``outlier_ratio`` times above or below the region's median are left
-    out of the fit. Only
-    regions with ``min_reports`` training reports are forecast.
+                   half_life: float = 42.0, spread: float = 0.5, min_reports: int = 28) -> DataFrame:
+    """Forecast daily trips per region for [test_start, test_end] from all earlier reports.
+
+    Per region, a linear trend of the logarithm of trips plus an effect per
+    weekday. A report's weight halves every ``half_life`` days into the past, and falls
+    with the square of its distance from the region's median in units of ``spread``, so
+    spikes hardly count. All of it comes from one row of sums per region and weekday.
+    Only regions with ``min_reports`` training reports are forecast.
     """
-    cur = current_reports(trips).where(F.col("trips").isNotNull()).select(
-        "region", "trip_date", "trips", weekday_label("trip_date").alias("weekday"))
     start = F.to_date(F.lit(test_start))
+    t = (F.unix_date("trip_date") - F.unix_date(start)).cast("double")
+    cur = current_reports(trips).where(F.col("trips").isNotNull()).select(
+        "region", "trip_date", "trips", weekday_label("trip_date").alias("weekday"), t.alias("t"),
+        F.log1p(F.greatest("trips", F.lit(0))).alias("y"))
     train = cur.where(F.col("trip_date") < start)
     test = cur.where((F.col("trip_date") >= start) & (F.col("trip_date") <= F.to_date(F.lit(test_end))))
-    eligible = train.groupBy("region").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_reports)
-    recent = train.where(F.col("trip_date") >= F.date_sub(start, history_days))
-    # Reports far above or below the region's recent median (data-entry spikes) do not shape the fit.
-    median = recent.groupBy("region").agg(F.percentile_approx("trips", 0.5, 10000).alias("_med"))
-    recent = (recent.join(median, "region")
-              .where((F.col("trips") <= outlier_ratio * F.col("_med")) & (F.col("trips") * outlier_ratio >= F.col("_med")))
-              .drop("_med"))
-    level = recent.groupBy("region").agg(F.avg("trips").alias("_mean"))
-    profile = (recent.groupBy("region", "weekday").agg(F.avg("trips").alias("_wmean"))
-               .join(level, "region").select("region", "weekday", (F.col("_wmean") / F.col("_mean")).alias("_f")))
-    t = (F.unix_date("trip_date") - F.unix_date(start)).cast("double")
-    adjusted = (recent.join(profile, ["region", "weekday"])
-                .select("region", t.alias("t"), (F.col("trips") / F.col("_f")).alias("y")))
-    trend = adjusted.groupBy("region").agg(
-        F.avg("t").alias("_tm"), F.avg("y").alias("_ym"), F.covar_pop("t", "y").alias("_cov"),
-        F.var_pop("t").alias("_var"))
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(0.0)
-    fitted = (F.col("_ym") + slope * (t - F.col("_tm")))
-    return (test.join(eligible.select("region"), "region", "left_semi")
-            .join(trend, "region", "left").join(profile, ["region", "weekday"], "left")
-            .join(level, "region", "left")
-            .select("region", "trip_date", "trips",
-                    F.coalesce(fitted * F.coalesce(F.col("_f"), F.lit(1.0)), F.col("_mean"), F.lit(0.0))
-                    .cast("double").alias("forecast")))
+
+    age = F.pow(F.lit(2.0), F.col("t") / half_life)
+    usual = train.groupBy("region").agg(F.count(F.lit(1)).alias("reports"), F.median("y").alias("usual"))
+    weighted = (train.join(usual.where(F.col("reports") >= min_reports), "region")
+                .withColumn("w", age / (1 + F.pow((F.col("y") - F.col("usual")) / spread, 2))))
+    w, y = F.col("w"), F.col("y")
+    sums = weighted.groupBy("region", "weekday").agg(
+        F.sum(w).alias("w"), F.sum(w * F.col("t")).alias("wt"), F.sum(w * y).alias("wy"),
+        F.sum(w * F.col("t") * F.col("t")).alias("wtt"), F.sum(w * F.col("t") * y).alias("wty"))
+    total = sums.groupBy("region").agg(*(F.sum(c).alias(f"all_{c}") for c in ("w", "wt", "wy", "wtt", "wty")))
+    spread_t = F.col("all_wtt") - F.col("all_wt") * F.col("all_wt") / F.col("all_w")
+    slope = F.when(spread_t > 1e-9, (F.col("all_wty") - F.col("all_wt") * F.col("all_wy") / F.col("all_w")) / spread_t)
+    trend = (total.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+             .select("region", "slope", ((F.col("all_wy") - F.col("slope") * F.col("all_wt")) / F.col("all_w")).alias("level")))
+    effects = sums.join(trend, "region").select(
+        "region", "weekday", ((F.col("wy") - F.col("slope") * F.col("wt")) / F.col("w") - F.col("level")).alias("effect"))
+    expected = F.col("level") + F.col("slope") * F.col("t") + F.coalesce("effect", F.lit(0.0))
+    return (test.join(trend, "region").join(effects, ["region", "weekday"], "left")
+            .select("region", "trip_date", "trips", F.expm1(expected).alias("forecast")))
 
 
 def trip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ or both before any join, and join only those compact totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import tokenize, trim_white
@@ -156,34 +156,27 @@ def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count each defect kind in the ratings: issue, n (always six rows).
 
-    Every count derives from the aggregate of identical rows (row, copies).
-    Catalyst pushes each branch's filter (valid ratings, unknown films)
-    below that aggregate, so each branch scans only its columns and rows and
-    combines map-side before its shuffle.
+    Only the count of exact repeats groups whole rows. The others read and
+    shuffle just the columns they need, combined map-side.
     """
     r = F.col("rating")
-    copies = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("c"))
     gap_us = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    simple = copies.agg(
-        F.coalesce(F.sum(F.when(r.isNull(), F.col("c"))), F.lit(0)).alias("null_rating"),
-        F.coalesce(F.sum(F.when(r.isNotNull() & ~r.between(1, 5), F.col("c"))), F.lit(0)).alias("out_of_range"),
-        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("exact_repeat"),
-        F.coalesce(F.sum(F.when(gap_us > 3600 * 1_000_000, F.col("c"))), F.lit(0)).alias("late"),
-    ).select(F.expr("stack(4, 'null_rating', null_rating, 'out_of_range', out_of_range, "
-                    "'exact_repeat', exact_repeat, 'late', late) as (issue, n)"))
-
-    per_film = copies.groupBy("movie_id").agg(F.sum("c").alias("c"))
-    catalog_ids = movies.select("movie_id").distinct()
-    orphan = per_film.join(catalog_ids, "movie_id", "left_anti").agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n")).select(F.lit("orphan_movie").alias("issue"), "n")
-
-    per_time = (copies.where(r.between(1, 5)).groupBy("user_id", "movie_id", "rated_at")
-                .agg(F.sum("c").alias("c")))
-    latest = F.max("rated_at").over(Window.partitionBy("user_id", "movie_id"))
-    superseded = per_time.withColumn("_latest", latest).where(F.col("rated_at") < F.col("_latest")).agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n")).select(F.lit("superseded").alias("issue"), "n")
+    simple = ratings.agg(
+        F.count_if(r.isNull()).alias("null_rating"), F.count_if(~r.between(1, 5)).alias("out_of_range"),
+        F.count_if(gap_us > 3600 * 1_000_000).alias("late"),
+    ).select(F.expr("stack(3, 'null_rating', null_rating, 'out_of_range', out_of_range, 'late', late) as (issue, n)"))
+
+    def total(issue: str, counts: DataFrame, n: Column) -> DataFrame:
+        return counts.agg(F.coalesce(F.sum(n), F.lit(0)).alias("n")).select(F.lit(issue).alias("issue"), "n")
 
-    return simple.unionByName(orphan).unionByName(superseded)
+    c = F.count(F.lit(1)).alias("c")
+    copies = ratings.groupBy(*ratings.columns).agg(c)
+    orphans = ratings.groupBy("movie_id").agg(c).join(movies.select("movie_id").distinct(), "movie_id", "left_anti")
+    latest = F.max("rated_at").over(Window.partitionBy("user_id", "movie_id"))
+    older = (ratings.where(r.between(1, 5)).groupBy("user_id", "movie_id", "rated_at").agg(c)
+             .withColumn("latest", latest).where("rated_at < latest"))
+    return (simple.unionByName(total("exact_repeat", copies, F.col("c") - 1))
+            .unionByName(total("orphan_movie", orphans, F.col("c"))).unionByName(total("superseded", older, F.col("c"))))
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

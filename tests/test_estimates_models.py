@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import weekday_label
+from tallyframe.operators.graph import bfs_hops
 from tallyframe.plans import estimates, models
 from tallyframe.plans.catalog import current_ratings, film_genres, valid_ratings
 from tallyframe.plans.trips import current_reports
@@ -140,6 +141,19 @@ def test_taste_clusters_cover_raters(spark):
     assert {r.cluster for r in clusters.collect()} <= set(range(6))
 
 
+def test_taste_clusters_with_very_many_genres(spark):
+    films = spark.range(1500).select(F.col("id").alias("movie_id"), F.concat(F.lit("g"), "id").alias("genres"))
+    ratings = spark.range(3000).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 1500).alias("movie_id"),
+                                       (F.col("id") % 11 % 5 + 1).cast("int").alias("rating"))
+    assert models.taste_clusters(films, ratings, k=2).count() == 40
+
+
+def test_search_that_does_not_end_in_time_raises(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(6)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        bfs_hops(spark, edges, spark.range(1), max_iter=3)
+
+
 def test_bias_model_on_the_tables_is_the_exact_minimizer(spark):
     import numpy as np
     d = os.path.join(data_root(), "odd")
