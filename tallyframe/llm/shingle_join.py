@@ -7,10 +7,11 @@ to all documents, must include a shared one. Rare shingles come first in that or
 - Frequent shingles would bring together everything that quotes the same passage. Documents made up
   almost wholly of them are indexed by combinations of two, neighbours in the order, from an extended
   prefix. So few shingles can differ that one such combination must be shared. Documents with the same
-  combination are compared with the one among them that has the fewest rare shingles.
+  combination go into one cluster, through the one among them that has the fewest rare shingles.
 
-Pairs that bitmaps of the two sets prove different are dropped. The rest joins documents into clusters, in
-which the shingles themselves are compared: all with the hub of the cluster, then those that are not
+Pairs that share a rare shingle are dropped if bitmaps of the two sets prove them different; those through which a
+combination holds together stay, since the others need not resemble it to resemble each other. The pairs join
+documents into clusters, in which the shingles themselves are compared: all with the hub of the cluster, then those that are not
 linked to it with every other one, in blocks. Equal sets are one node throughout.
 """
 
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,7 +186,10 @@ def build_index(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
 
 
 def candidate_pairs(index: DataFrame) -> DataFrame:
-    """Pairs of sets that share a key and whose sizes allow them to be similar; a frequent key pairs all with its first."""
+    """Pairs of sets that share a rare shingle and whose sizes allow them to be similar, and every set with the first of its combinations.
+
+    The latter are marked ``combined``. They may differ in any way: they only bring together sets that can be similar.
+    """
     columns = ["key", "combined", "rare", "digest", "n"]
 
     def pairs_of(key: np.ndarray, combined: np.ndarray, digest: np.ndarray, n: np.ndarray) -> Iterator[np.ndarray]:
@@ -224,16 +229,17 @@ def candidate_pairs(index: DataFrame) -> DataFrame:
         if not end:
             return
         for a, b in pairs_of(key, combined, digest, n):
-            near = (4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b])) & (digest[a] != digest[b])
-            a, b = digest[a[near]], digest[b[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            near = (combined[a] | (4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b]))) & (digest[a] != digest[b])
+            together, a, b = combined[a[near]], digest[a[near]], digest[b[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(together)],
+                                             ["a", "b", "combined"])
 
     return (index.repartition("key").sortWithinPartitions("key", "combined", "rare", "digest").select(columns)
-            .mapInArrow(pair, "a long, b long").distinct())
+            .mapInArrow(pair, "a long, b long, combined boolean").distinct())
 
 
 def may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that bitmaps don't prove different: a bit that only one set has stands for a shingle that only it has."""
+    """Pairs of a combination, and others that bitmaps don't prove different: a bit of one set alone is a shingle of it alone."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -243,7 +249,7 @@ def may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 a, b = (np.bitwise_or.reduce(x.reshape(-1, size), 0) for x in (a, b))
                 shared = min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
                 keep.append(100 * shared >= 75 * (n + m - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pc.or_(batch["combined"], pa.array(keep, pa.bool_())))
 
     side = lambda x: sets.select(F.col("digest").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("n_shingles").alias(f"{x}_n"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
@@ -279,12 +285,21 @@ def link_the_rest(members: DataFrame, compared: DataFrame) -> DataFrame:
                                            F.lit(True).alias("open"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
-        ids, is_open = group["id"].to_numpy(), group["open"].to_numpy()
-        links = [(i, j) for i in np.flatnonzero(is_open) for j in np.flatnonzero(~is_open)
-                 if ids[i] != ids[j] and 4 * min(len(sets[i]), len(sets[j])) >= 3 * max(len(sets[i]), len(sets[j]))
-                 and similar(sets[i], sets[j])]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        group = group.sort_values("open", kind="stable")
+        ids, others = group["id"].to_numpy(), int((~group["open"]).sum())
+        sizes = group["shingles"].str.len().to_numpy() // 8
+        # shingles as numbers from 0, so that a table tells which of them a set has
+        numbers = np.unique(np.frombuffer(b"".join(group["shingles"]), np.uint64), return_inverse=True)[1]
+        begin = np.concatenate([[0], np.cumsum(sizes)])
+        has, links = np.zeros(len(numbers), bool), [np.zeros((2, 0), np.int64)]
+        for i in range(others, len(ids) if others else 0):
+            own = numbers[begin[i]:begin[i + 1]]
+            has[own] = True
+            shared = np.add.reduceat(has[numbers[:begin[others]]], begin[:others], dtype=np.int64)
+            has[own] = False
+            near = np.flatnonzero(100 * shared >= 75 * (sizes[i] + sizes[:others] - shared))
+            links.append(np.stack([np.full(len(near), i), near]))
+        a, b = np.concatenate(links, axis=1)
         return pd.DataFrame({"src": ids, "dst": ids[least_linked(len(ids), a, b)]}).query("src != dst")
 
     return (every.unionByName(rest).select("hub", "i", "j", "open", "id", "shingles")

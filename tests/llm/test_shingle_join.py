@@ -67,5 +67,16 @@ def test_components_match_all_pairs(spark, monkeypatch, frequent):
         assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in want.items() if i == c)
 
 
+def test_versions_that_share_only_frequent_shingles_are_linked(spark, monkeypatch):
+    """Notices of 7 and 8 words are similar, even where the one of 6 words, similar to neither, brings them together."""
+    monkeypatch.setattr(shingle_join, "FREQUENT", 1)
+    rng = random.Random(3)
+    notices = [[f"n{rng.randrange(10**6)}" for _ in range(8)] for _ in range(150)]
+    texts = [" ".join(notice[:k]) for notice in notices for k in (6, 7, 8)]
+    want = brute_force(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(documents(spark, texts)).collect()}
+    assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
+
+
 def test_no_documents_give_no_rows(spark):
     assert link_documents(documents(spark, [])).count() == 0
