@@ -5,7 +5,8 @@ Three plain patterns are always reported: an assignment to a name such as
 strings are reported only if their content proves to be a key:
 
 - ``key``: base64 or hexadecimal text, bare or between BEGIN and END lines, whose
-  nested lengths parse as a private key (PKCS#1, PKCS#8, SEC 1 or OpenSSH);
+  nested lengths parse as a private key (PKCS#1, PKCS#8, SEC 1, DSA or OpenSSH), or that holds
+  such a block itself. Lines may be wrapped, and their breaks written out as in JSON. Encrypted keys count too;
 - ``signed``: a signed web token whose header decodes to a JSON object that names
   its algorithm.
 """
@@ -32,8 +33,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:(?!-----).)+)-----END \1-----", re.DOTALL)
+HEADERS = re.compile(r"\s*((?:[A-Za-z-]+:[^\n]*\n)+)")
+WRITTEN_BREAK = re.compile(r"\\+[nr]")
+#: Not from the letter of a written-out break, but right after it.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/]{40,}={0,2}")
+NEXT_LINE = re.compile(r"(?:\s|\\+[nr])+([A-Za-z0-9+/]+={0,2})")
+#: Object identifiers of password-based encryption begin so (PKCS#5 and PKCS#12).
+ENCRYPTION = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
 Span = tuple[int, int, str]
@@ -83,14 +90,20 @@ def is_private_key(data: bytes) -> bool:
     tags = [t for t, _, _ in parts or []]
     if tags[:3] == [0x02, 0x30, 0x04]:
         return der_elements(data, *parts[1][1:]) is not None
+    if tags == [0x30, 0x04]:  # encrypted: the method, then the key
+        method = der_elements(data, *parts[0][1:])
+        return bool(method) and method[0][0] == 0x06 and data[method[0][1]:method[0][2]].startswith(ENCRYPTION)
+    if tags == [0x02] * 6:  # DSA: version 0 and five numbers
+        return data[parts[0][1]:parts[0][2]] == b"\0"
     return tags[:9] == [0x02] * 9 or tags[:2] == [0x02, 0x04] and parts[0][2] - parts[0][1] == 1
 
 
 def decodes_to_key(text: str) -> bool:
-    """Whether base64 or hexadecimal text holds a private key."""
-    text = "".join(text.split())
+    """Whether base64 or hexadecimal text holds a private key, or a block with one."""
+    text = "".join(WRITTEN_BREAK.sub("", text).split())
     try:
-        if is_private_key(b64decode(text + "=" * (-len(text) % 4), validate=True)):
+        data = b64decode(text + "=" * (-len(text) % 4), validate=True)
+        if is_private_key(data) or b"-----BEGIN " in data and key_blocks(data.decode("latin-1")):
             return True
     except binascii.Error:
         pass
@@ -100,6 +113,49 @@ def decodes_to_key(text: str) -> bool:
         return False
 
 
+def is_key_block(body: str) -> bool:
+    """Whether the lines between BEGIN and END hold a private key, or an encrypted one as their headers say."""
+    body = WRITTEN_BREAK.sub("\n", body).replace("\\/", "/")
+    headers = HEADERS.match(body)
+    if headers is None:
+        return decodes_to_key(body)
+    content = "".join(body[headers.end():].split())
+    if "ENCRYPTED" not in headers[1]:
+        return decodes_to_key(content)
+    try:
+        size = len(b64decode(content, validate=True))
+    except binascii.Error:
+        return False
+    return size >= 32 and size % 8 == 0  # whole blocks of the cipher
+
+
+def key_blocks(text: str) -> list[re.Match]:
+    return [m for m in BLOCK.finditer(text) if is_key_block(m[2])] if "-----BEGIN " in text else []
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of bare encoded keys, on one line or wrapped into lines of equal length and a last one."""
+    at = 0
+    while first := ENCODED.search(text, at):
+        lines, width = [first.span()], len(first[0])
+        while text[lines[-1][1] - 1] != "=" and lines[-1][1] - lines[-1][0] == width:
+            line = NEXT_LINE.match(text, lines[-1][1])
+            if line is None or len(line[1]) > width:
+                break
+            lines.append(line.span(1))
+        short = lines[-1][1] - lines[-1][0] < width
+        # what follows a full last line may be a word of its own
+        for end in [lines[-1][1], *([lines[-2][1]] if short else [])]:
+            if decodes_to_key(text[first.start():end]):
+                yield first.start(), end
+                at = end
+                break
+        else:
+            lines = lines[:-1] if short else lines  # another key may begin with a shorter line
+            yield from (x for x in lines if len(lines) > 1 and decodes_to_key(text[slice(*x)]))
+            at = lines[-1][1]
+
+
 def is_signed_token(text: str) -> bool:
     """Whether a web token's header is a JSON object with an algorithm."""
     header = text.partition(".")[0]
@@ -116,11 +172,11 @@ def find_secrets(text: str) -> Iterator[Span]:
     if "AKIA" in text:
         yield from ((*m.span(), "access") for m in ACCESS.finditer(text))
     yield from ((*m.span(), "hex") for m in HEX.finditer(text))
-    blocks = [m for m in BLOCK.finditer(text) if decodes_to_key(m[2])] if "-----BEGIN " in text else []
+    blocks = key_blocks(text)
     yield from ((*m.span(), "key") for m in blocks)
-    for m in ENCODED.finditer(text):
-        if decodes_to_key(m[0]) and not any(b.start() <= m.start() < b.end() for b in blocks):
-            yield *m.span(), "key"
+    for start, end in encoded_keys(text):
+        if not any(b.start() <= start < b.end() for b in blocks):
+            yield start, end, "key"
     if "eyJ" in text:
         yield from ((*m.span(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[0]))
 

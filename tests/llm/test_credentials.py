@@ -6,7 +6,9 @@ import base64
 import hashlib
 import json
 
-from tallyframe.llm.credentials import is_private_key, redact_secrets, secret_digests, secret_spans
+import pytest
+
+from tallyframe.llm.credentials import find_secrets, is_private_key, redact_secrets, secret_digests, secret_spans
 from tests.llm.helpers import documents
 
 
@@ -44,6 +46,32 @@ def test_encoded_keys_need_a_valid_structure(spark):
     assert ("hex", 0, 2 * len(FAKE_KEY)) in got[5] and ("key", 0, 2 * len(FAKE_KEY)) in got[5]
 
 
+def lines(data: bytes, width: int = 64) -> str:
+    text = base64.b64encode(data).decode()
+    return "\n".join(text[i:i + width] for i in range(0, len(text), width))
+
+
+# More invented structures without a usable key: a DSA key, an encrypted PKCS#8 key and blocks around them.
+FAKE_DSA = element(0x30, element(2, b"\0") + b"".join(element(2, bytes([i + 1]) * 20) for i in range(5)))
+FAKE_ENCRYPTED = element(0x30, element(0x30, element(6, bytes.fromhex("2a864886f70d01050d")) + element(0x30, b""))
+                         + element(4, b"made up " * 12))
+FAKE_BLOCK = f"-----BEGIN RSA PRIVATE KEY-----\n{lines(FAKE_KEY)}\n-----END RSA PRIVATE KEY-----"
+FAKE_LOCKED = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n"
+               f"{lines(b'made up ' * 12)}\n-----END RSA PRIVATE KEY-----")
+
+
+@pytest.mark.parametrize("secret", [
+    base64.b64encode(FAKE_BLOCK.encode()).decode(), lines(FAKE_BLOCK.encode(), 76), json.dumps(FAKE_BLOCK)[1:-1],
+    lines(FAKE_KEY), json.dumps(lines(FAKE_KEY))[1:-1], FAKE_LOCKED, json.dumps(FAKE_LOCKED)[1:-1],
+    lines(FAKE_ENCRYPTED, 1000), lines(FAKE_DSA, 1000),
+], ids=["encoded block", "wrapped encoded block", "block in JSON", "wrapped", "wrapped in JSON", "headers",
+        "headers in JSON", "encrypted", "DSA"])
+def test_keys_are_found_however_they_are_stored(secret):
+    for before, after in (("", ""), ("key: ", "\n\nand more"), ('"a\\n', '"')):
+        keys = [(a, b) for a, b, kind in find_secrets(before + secret + after) if kind == "key"]
+        assert keys == [(len(before), len(before) + len(secret))]
+
+
 def test_digests_and_redaction(spark):
     docs = documents(spark, ["my token=abcdefgh01 and " + "0" * 40, None, "", "clean"]).selectExpr("*", "7 as spans")
     rows = {r.doc_id: r for r in secret_digests(docs).collect()}
