@@ -11,7 +11,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm import bpe, credentials, language, lm, packing, quality, shingle_join, syncmers, toxicity, vectors
+from tallyframe.llm import (
+    bpe,
+    credentials,
+    language,
+    lm,
+    packing,
+    quality,
+    repeats,
+    shingle_join,
+    syncmers,
+    toxicity,
+    vectors,
+)
 
 
 def tokenizer_file() -> str:
@@ -71,3 +83,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return syncmers.edit_likeness(table(spark, data_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand before in the corpus."""
+    return repeats.repeat_digests(table(spark, data_dir, "documents"))
