@@ -134,9 +134,9 @@ def parse_date(text: Column | str) -> Column:
     time_ok = (
         (hour == "")
         | (
-            (hour.cast("int") <= 23)
-            & (minute.cast("int") <= 59)
-            & ((second == "") | (second.cast("int") <= 59))
+            (hour.try_cast("int") <= 23)
+            & (minute.try_cast("int") <= 59)
+            & ((second == "") | (second.try_cast("int") <= 59))
         )
     )
     return (

@@ -36,15 +36,18 @@ from tallyframe.operators import (
 )
 from tallyframe.plans.trips import weekday_totals
 from tallyframe.sources import tables
-from tallyframe.sources.landed import classify_lines, lines_of_kind
+from tallyframe.sources.landed import lines_of_kind
+from tallyframe.sources.records import RECORD_PARSERS
 
 
-def _kind_lines(spark: SparkSession, data_dir: str, kind: str, ok_only: bool = False) -> DataFrame:
-    lines = tables.landed_lines(spark, data_dir)
-    if ok_only:
-        ok = classify_lines(lines).where(F.col("status") == "ok").select("file_name", "line_no")
-        lines = lines.join(ok, ["file_name", "line_no"], "left_semi")
-    return lines_of_kind(lines, kind)
+def _kind_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return lines_of_kind(tables.landed_lines(spark, data_dir), kind)
+
+
+def well_formed(lines: DataFrame, kind: str) -> DataFrame:
+    """The lines of one kind that its parser accepts, in one pass over them."""
+    parser, _ = RECORD_PARSERS[kind]
+    return lines_of_kind(lines, kind).where(parser(F.col("text"))["reason"].isNull())
 
 
 def split_field_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +105,14 @@ def weekday_total_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_rating_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed landed rating lines projected by position to user_id, movie_id, stars."""
-    lines = _kind_lines(spark, data_dir, "ratings", ok_only=True)
+    lines = well_formed(tables.landed_lines(spark, data_dir), "ratings")
     split = lines.select(split_fields(F.col("text"), "::").alias("fields"))
     return project_fields(split, "fields", {"user_id": 0, "movie_id": 1, "stars": 2})
 
 
 def last_genre_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre field of every well-formed landed film line: the last non-empty field from the third on."""
-    lines = _kind_lines(spark, data_dir, "movies", ok_only=True)
+    lines = well_formed(tables.landed_lines(spark, data_dir), "movies")
     return lines.select("file_name", "line_no", last_field(split_fields(F.col("text"), "::"), 3).alias("genres"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import format_record, weekday_label
 from tallyframe.operators.ranking import check_k, top_k_ascending
+from tallyframe.session import scratch_path
 from tallyframe.sinks import overwrite_table, write_lines
 from tallyframe.sources import tables
 from tallyframe.sources.landed import classify_lines, load_kind
@@ -158,9 +159,11 @@ def line_status(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).select("file_name", "line_no", "kind", "status")
 
 
-def landed_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every landed line by file kind and status."""
-    return line_status(tables.landed_lines(spark, data_dir))
+def landed_line_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Classify every landed line by file kind and status, and write the malformed ones to the table ``quarantine``."""
+    lines = tables.landed_lines(spark, data_dir)
+    quarantine_malformed(lines, quarantine or scratch_path(spark, "malformed-lines"))
+    return line_status(lines)
 
 
 def file_summary(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tallyframe.plans.catalog import (
     release_year,
     valid_ratings,
 )
-from tallyframe.sinks import merge_table, overwrite_table, read_merged
+from tallyframe.sinks import add_rows, overwrite_table
 from tallyframe.sources import tables
 
 
@@ -688,27 +688,21 @@ def merge_catalog(spark: SparkSession, table_path: str, movies: DataFrame) -> Da
     A film keeps its greatest title and all genres of all deliveries, so the table equals one
     clean-up over all of them. Merging the same delivery again leaves it unchanged.
     """
-    new = clean_catalog(movies)
-    stored = read_merged(spark, table_path)
-    if stored is not None:
-        both = stored.join(new.select("movie_id"), "movie_id", "left_semi").unionByName(new)
-        new = both.groupBy("movie_id").agg(
-            F.max("title").alias("title"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("genres")))).alias("genres"))
-    return merge_table(spark, table_path, new, ["movie_id"], mode="replace")
+    return add_rows(spark, table_path, clean_catalog(movies), lambda stored: stored.groupBy("movie_id").agg(
+        F.max("title").alias("title"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("genres")))).alias("genres")))
 
 
 def merge_current_ratings(spark: SparkSession, table_path: str, ratings: DataFrame) -> DataFrame:
     """Merge ratings into the table of current ratings keyed by (user_id, movie_id).
 
-    A stored rating is replaced only by a later one (rated_at, then
-    received_at, then the greater rating); applying the same input twice
-    leaves the table unchanged.
+    The latest rating counts (by rated_at, then received_at, then the greater
+    rating); applying the same input twice changes nothing.
     """
     order = ["rated_at", "received_at", "rating"]
     cols = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
-    newest = latest_per_key(valid_ratings(ratings).select(*cols), ["user_id", "movie_id"], order, cols)
-    return merge_table(spark, table_path, newest, ["user_id", "movie_id"], order)
+    newest = lambda rows: latest_per_key(rows, ["user_id", "movie_id"], order, cols)
+    return add_rows(spark, table_path, newest(valid_ratings(ratings).select(*cols)), newest)
 
 
 def write_validated_ratings(ratings: DataFrame, movies: DataFrame, accepted_path: str, rejected_path: str) -> None:

@@ -16,7 +16,7 @@ from tallyframe.functions.time import month_start, utc_date, week_start
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.relational import sum_by_keys
-from tallyframe.sinks import merge_table
+from tallyframe.sinks import add_rows
 from tallyframe.sources import tables
 
 REPORT_COLUMNS = ["region", "trip_date", "vehicles", "trips", "reported_at"]
@@ -287,10 +287,9 @@ FROM r GROUP BY normalized HAVING count(DISTINCT region) >= 2"""
 
 
 def merge_current_reports(spark: SparkSession, table_path: str, trips: DataFrame) -> DataFrame:
-    """Merge reports into the table keyed by (region, trip_date), replacing a row only
-    with a later report; merging the same input again leaves the table unchanged."""
-    return merge_table(spark, table_path, current_reports(trips), ["region", "trip_date"],
-                       ["reported_at", "trips", "vehicles"])
+    """Merge reports into the table keyed by (region, trip_date), whose state is
+    the latest report of each; merging the same input again changes nothing."""
+    return add_rows(spark, table_path, current_reports(trips), current_reports)
 
 
 def report_delay(trips: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.dedup import latest_by_time
 from tallyframe.operators.graph import bfs_hops, connected_components, pagerank
 from tallyframe.operators.ranking import check_k, top_k_ascending, top_k_per_group
-from tallyframe.sinks import merge_table
+from tallyframe.sinks import add_rows
 from tallyframe.sources import tables
 
 VIDEO_COLUMNS = ["video_id", "uploader", "age_days", "category", "length_sec", "views", "rating",
@@ -314,9 +314,9 @@ FROM n"""
 
 
 def merge_latest_snapshots(spark: SparkSession, table_path: str, videos: DataFrame) -> DataFrame:
-    """Merge crawls into the table keyed by video_id, replacing a row only with a later
-    crawl; merging the same input again leaves the table unchanged."""
-    return merge_table(spark, table_path, latest_snapshots(videos), ["video_id"], identical_at="crawled_at")
+    """Merge crawls into the table keyed by video_id, whose state is each
+    video's latest crawl; merging the same input again changes nothing."""
+    return add_rows(spark, table_path, latest_snapshots(videos), latest_snapshots)
 
 CATEGORY_ENGAGEMENT_SQL = f"""
 SELECT category, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views,

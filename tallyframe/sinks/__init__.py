@@ -1,22 +1,21 @@
-"""Writers: key/value text reports, overwrite with an input guard, keyed merges.
+"""Writers: key/value text reports and tables that replace earlier output, and tables that grow by batches.
 
-Keyed merge tables are folders of committed versions (``v00000001-<id>`` ...).
-A merge reads the newest committed version, combines it with the updates
-and writes the next version; Spark's ``_SUCCESS`` marker commits it. A
-failed or interrupted merge leaves no marker and is ignored by readers, so
-rerunning is safe. Earlier versions stay as snapshots.
+A result that replaces earlier output is first written in full under the checkpoint folder. Only then does Spark
+overwrite the target with a copy, so a job that fails on the way leaves the earlier output as it was.
+
+Keyed tables are plain Parquet folders to which every delivery adds its rows; reading them reduces the rows of a
+key to one. A delivery added twice therefore changes nothing, and no batch rewrites what is there.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import format_record
-from tallyframe.operators.dedup import latest_by_time, latest_per_key
+from tallyframe.functions.text import format_record, strip_one_cr
+from tallyframe.session import scratch_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of a path, for comparisons."""
     fs, p = _fs(spark, path)
-    return fs.makeQualified(p).toString().rstrip("/")
+    return fs.makeQualified(p).toUri().toString().rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,14 +36,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def input_folders(df: DataFrame) -> set[str]:
+    """The files and folders named as input of ``df``, not the files in them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    roots = set()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths().iterator()
+            while paths.hasNext():
+                roots.add(paths.next().toUri().toString().rstrip("/"))
+    return roots
+
+
 def guard_output(df: DataFrame, path: str) -> None:
-    """Refuse an output path that equals or holds any input file of ``df``, which writing would delete."""
-    spark = df.sparkSession
-    target = qualified(spark, path)
-    for f in df.inputFiles():
-        src = qualified(spark, f)
-        if src == target or src.startswith(target + "/"):
-            raise ValueError(f"output path {path!r} overlaps input file {f!r}")
+    """Refuse an output path that equals or holds input of ``df``, which writing would delete.
+
+    Output beside the files of an input folder is fine; single files are looked at only in that case.
+    """
+    target = qualified(df.sparkSession, path)
+    within = lambda inner, outer: f"{inner}/".startswith(f"{outer}/")
+    roots = input_folders(df)
+    lost = [r for r in roots if within(r, target)]
+    if not lost and any(within(target, r) for r in roots):
+        lost = [f for f in df.inputFiles() if within(f, target)]
+    if lost:
+        raise ValueError(f"output path {path!r} overlaps input {lost[0]!r}")
+
+
+def _publish(df: DataFrame, path: str, layout: str) -> None:
+    """Write ``df`` in full elsewhere, then let Spark replace the target with it."""
+    guard_output(df, path)
+    spark, staged = df.sparkSession, scratch_path(df.sparkSession, "output")
+    df.write.format(layout).save(staged)
+    spark.read.format(layout).schema(df.schema).load(staged).write.format(layout).mode("overwrite").save(path)
+    fs, written = _fs(spark, staged)
+    fs.delete(written, True)
 
 
 def write_lines(df: DataFrame, value: str, path: str) -> None:
@@ -53,8 +80,7 @@ def write_lines(df: DataFrame, value: str, path: str) -> None:
     Row order is kept: a globally sorted DataFrame gives part files whose
     lines are in order when the files are read by name.
     """
-    guard_output(df, path)
-    df.select(F.col(value).alias("value")).write.mode("overwrite").text(path)
+    _publish(df.select(F.col(value).alias("value")), path, "text")
 
 
 def write_key_value(df: DataFrame, keys: Sequence[str], values: Sequence[str], path: str,
@@ -66,65 +92,21 @@ def write_key_value(df: DataFrame, keys: Sequence[str], values: Sequence[str], p
     write_lines(lines, "value", path)
 
 
+def write_landed_files(lines: DataFrame, path: str) -> None:
+    """Write landed lines as text, all files in one pass: a folder per ``file_name`` with its lines in order.
+
+    Files are cut at range borders, not gathered, so their sizes don't matter. Line ends become line feeds.
+    """
+    (lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", strip_one_cr("line").alias("value")).write.partitionBy("file_name").text(path))
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path``, refusing to overwrite an input of ``df``."""
-    guard_output(df, path)
-    df.write.mode("overwrite").parquet(path)
-
-
-# ---------------------------------------------------------------- keyed merge tables
-
-def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
-    """Committed versions as (number, folder name), oldest first."""
-    fs, p = _fs(spark, table_path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        number = name[1:].split("-", 1)[0]
-        if status.isDirectory() and name.startswith("v") and number.isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(number), name))
-    return sorted(found)
-
-
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of a merge table, or None if there is none."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/{versions[-1][1]}")
-
-
-def merge_table(spark: SparkSession, table_path: str, updates: DataFrame, keys: Sequence[str],
-                order: Sequence[str] | None = None, mode: str = "latest",
-                identical_at: str | None = None) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``table_path``; returns the new version.
-
-    ``mode='latest'``: keep per key the greatest row by ``order`` over the old
-    and new rows (a row is replaced only by a later one), or by
-    ``identical_at`` when rows equal at that time are copies.
-    ``mode='replace'``: rows of keys present in the updates replace the old
-    ones; other keys are kept.
-    Both are idempotent: merging the same updates again changes nothing.
-    """
-    current = read_merged(spark, table_path)
-    columns = updates.columns
-    if current is None:
-        merged = updates
-    elif mode == "replace":
-        merged = current.select(*columns).join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    else:
-        merged = current.select(*columns).unionByName(updates)
-    if mode == "latest":
-        if identical_at:
-            merged = latest_by_time(merged, keys, identical_at, columns)
-        else:
-            merged = latest_per_key(merged, keys, order or [], columns)
-    versions = _versions(spark, table_path)
-    number = versions[-1][0] + 1 if versions else 1
-    # Each attempt writes its own folder, so a retried merge never meets a half-written one.
-    target = f"{table_path.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    _publish(df, path, "parquet")
+
+
+def add_rows(spark: SparkSession, path: str, rows: DataFrame, current: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``rows`` to the Parquet table at ``path``; returns what ``current`` makes of all rows there, one per key."""
+    rows.write.mode("append").parquet(path)
+    return current(spark.read.parquet(path))

@@ -16,9 +16,13 @@ from tallyframe.sources.records import RECORD_PARSERS
 
 
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per line of a file or folder: ``value`` and the source ``file_name``."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file_name"))
+    """One row per line of a file or folder: ``value`` and the source ``file_name``.
+
+    Landed files written by ``sinks.write_landed_files`` keep the names they landed with.
+    """
+    lines = spark.read.text([path] if isinstance(path, str) else list(path))
+    name = F.col("file_name") if "file_name" in lines.columns else F.col("_metadata.file_path")
+    return lines.select("value", name.alias("file_name"))
 
 
 def route_by_filename(lines: DataFrame, marker: str) -> tuple[DataFrame, DataFrame]:

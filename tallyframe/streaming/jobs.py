@@ -4,8 +4,7 @@ Every job reads its source with the file stream source (one or more files
 per micro-batch), keeps progress and operator state in a checkpoint folder,
 and writes results to sinks that make replays harmless: the Parquet file
 sink (exactly-once through its log) or ``foreachBatch`` writers whose
-output for a batch id overwrites the same folder, or whose keyed merges are
-idempotent. A stopped job restarted with the same ``state_dir`` resumes
+output for a batch id overwrites the same folder. A stopped job restarted with the same ``state_dir`` resumes
 from the last committed batch.
 
 The public jobs take ``(spark, data_dir)``, run the stream until all
@@ -31,7 +30,7 @@ from tallyframe.plans.catalog import film_titles
 from tallyframe.plans.movies import top_rated
 from tallyframe.plans.videos import VIDEO_COLUMNS
 from tallyframe.session import scratch_path
-from tallyframe.sinks import merge_table, path_exists, read_merged
+from tallyframe.sinks import path_exists
 from tallyframe.sources import tables
 from tallyframe.sources.landed import KINDS, file_kind, load_kind
 
@@ -130,27 +129,23 @@ RATING_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM ratings"
 # ---------------------------------------------------------------- keyed running totals
 
 def weekday_totals_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Running 64-bit trip and vehicle sums per (region, weekday), merged into a keyed table.
+    """Running 64-bit trip and vehicle sums per (region, weekday).
 
-    The aggregation state lives in the checkpoint; every batch emits the
-    changed totals (update mode) and they replace the table's rows for those
-    keys, so a replayed batch writes the same values again.
+    Every batch stores its own sums in a folder named by its id, and reading adds them up.
     """
     stream = stream_table(spark, source)
-    totals = (stream.where(F.col("trip_date").isNotNull()).withColumn("weekday", weekday_label("trip_date"))
-              .groupBy("region", "weekday")
-              .agg(F.sum(F.col("trips").cast("bigint")).alias("trips"),
-                   F.sum(F.col("vehicles").cast("bigint")).alias("vehicles")))
     table = f"{state_dir}/table"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_table(batch.sparkSession, table, batch, ["region", "weekday"], mode="replace")
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("region", "weekday").agg(
+            F.sum(F.col("trips").cast("bigint")).alias("trips"), F.sum(F.col("vehicles").cast("bigint")).alias("vehicles"))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    merged = read_merged(spark, table)
-    return merged if merged is not None else totals.sparkSession.createDataFrame(
-        [], "region string, weekday string, trips bigint, vehicles bigint")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(F.col("trip_date").isNotNull()).withColumn("weekday", weekday_label("trip_date"))
+        totals(dated).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    return totals(_read_parquet_or_empty(spark, table, "region string, weekday string, trips bigint, vehicles bigint"))
 
 
 def trip_stream_weekday_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -160,17 +155,20 @@ def trip_stream_weekday_totals(spark: SparkSession, data_dir: str, state_dir: st
 
 
 def latest_videos_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Upsert the newest snapshot of each video into a keyed table, batch by batch."""
+    """The newest snapshot of each video; every batch adds its newest ones in a folder named by its id."""
     stream = stream_table(spark, source)
     table = f"{state_dir}/table"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_by_time(batch.select(*VIDEO_COLUMNS), ["video_id"], "crawled_at", VIDEO_COLUMNS)
-        merge_table(batch.sparkSession, table, newest, ["video_id"], mode="latest", identical_at="crawled_at")
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by_time(rows.select(*VIDEO_COLUMNS), ["video_id"], "crawled_at", VIDEO_COLUMNS)
 
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state_dir}/checkpoint"))
-    merged = read_merged(spark, table)
-    return merged if merged is not None else spark.read.parquet(source).select(*VIDEO_COLUMNS).limit(0)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        newest(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    if not path_exists(spark, table):
+        return spark.read.parquet(source).select(*VIDEO_COLUMNS).limit(0)
+    return newest(spark.read.parquet(table))
 
 
 def video_crawl_stream_latest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -180,22 +178,22 @@ def video_crawl_stream_latest(spark: SparkSession, data_dir: str, state_dir: str
 
 
 def top_movies_stream(spark: SparkSession, source: str, movies: DataFrame, state_dir: str, k: int = 10) -> DataFrame:
-    """Keep per-film rating sums in a keyed table and publish the top-k list after every batch."""
+    """Keep per-film rating sums as the stream's state and publish the top-k list after every batch."""
     stream = stream_table(spark, source)
     sums = (stream.where(F.col("rating").isNotNull()).groupBy("movie_id")
             .agg(F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("n")))
-    table = f"{state_dir}/film_sums"
-    current = f"{state_dir}/current_top"
+    lists = f"{state_dir}/top_lists"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_table(batch.sparkSession, table, batch, ["movie_id"], mode="replace")
-        _top_from_means(movies, merged, k).write.mode("overwrite").parquet(current)
+    def publish(film_sums: DataFrame, batch_id: int) -> None:
+        _top_from_means(movies, film_sums, k).write.mode("overwrite").parquet(f"{lists}/batch_id={batch_id}")
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(publish)
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    if path_exists(spark, current):
-        return spark.read.parquet(current)
-    return top_rated(movies, spark.read.parquet(source).limit(0), k)
+    if not path_exists(spark, lists):
+        return top_rated(movies, spark.read.parquet(source).limit(0), k)
+    published = spark.read.parquet(lists)
+    latest = published.agg(F.max("batch_id")).first()[0]
+    return top_k_ascending(published.where(F.col("batch_id") == latest).drop("batch_id"), "title", "avg_rating", k)
 
 
 def _top_from_means(movies: DataFrame, film_sums: DataFrame, k: int) -> DataFrame:

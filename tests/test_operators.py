@@ -17,7 +17,6 @@ from tallyframe.operators.pairs import pair_sums
 from tallyframe.operators.ranking import sort_by_key, top_k_ascending
 from tallyframe.operators.sessions import sessionize
 from tallyframe.plans.models import fit_biases
-from tallyframe.sinks import merge_table
 
 
 def random_graph(seed=3, n=40, m=90):
@@ -169,18 +168,6 @@ def test_latest_per_key_breaks_ties_by_order_columns(spark):
     assert got == {"B1": ("B1", 1, 5, 7), "B2": ("B2", 2, None, 1)}
 
 
-def test_merge_table_is_idempotent(spark, tmp_dir):
-    path = f"{tmp_dir}/table"
-    first = spark.createDataFrame([(1, 10, "a"), (2, 5, "b")], "k int, t int, v string")
-    merge_table(spark, path, first, ["k"], ["t"])
-    newer = spark.createDataFrame([(1, 11, "c"), (2, 4, "old"), (3, 1, "d")], "k int, t int, v string")
-    once = sorted(tuple(r) for r in merge_table(spark, path, newer, ["k"], ["t"]).collect())
-    twice = sorted(tuple(r) for r in merge_table(spark, path, newer, ["k"], ["t"]).collect())
-    assert once == twice == [(1, 11, "c"), (2, 5, "b"), (3, 1, "d")]
-    replaced = merge_table(spark, path, spark.createDataFrame([(2, 0, "z")], "k int, t int, v string"), ["k"], mode="replace")
-    assert sorted(tuple(r) for r in replaced.collect()) == [(1, 11, "c"), (2, 0, "z"), (3, 1, "d")]
-
-
 def test_rows_come_in_the_stated_order(spark):
     rows = [("b", 2.0), ("a", 2.0), ("c", 9.0), ("d", 1.0), ("e", 5.0), ("f", float("nan")), ("g", None)]
     df = spark.createDataFrame(rows, "label string, score double").repartition(4)
