@@ -11,25 +11,26 @@ in the order of the tokenizer's merge list, so the ids never depend on it.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import os
 import struct
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyframe.llm.texts import map_texts
 from tallyframe.session import scratch_path
 
 #: The split of byte-level BPE into pieces that merges never cross.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words that one worker remembers between texts.
 REMEMBERED = 600_000
 
@@ -42,56 +43,47 @@ def byte_characters() -> list[str]:
 
 
 class Vocabulary:
-    """Merges, token bytes and special tokens of a byte-level BPE file in the tokenizers library's format."""
+    """Token ids and token bytes of a byte-level BPE file in the tokenizers library's format."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         ids = spec["model"]["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merged = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         characters = byte_characters()
-        self.byte_ids = [ids[c] for c in characters]
         byte_of = {c: b for b, c in enumerate(characters)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
+        merged = [*(ids[c] for c in characters), *(ids[a + b] for a, b in pairs)]  # bytes first, then in order of merging
+        self.ids = np.array([*merged, *self.special.values()], "<u4")
+        self.coder = tiktoken.Encoding(
+            path, pat_str=PIECES, mergeable_ranks={self.token_bytes[i]: rank for rank, i in enumerate(merged)},
+            special_tokens={token: len(merged) + i for i, token in enumerate(self.special)})
+        self.opens = np.array([self.token_bytes.get(i, b"").startswith(b" ") for i in self.ids.tolist()])
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.decimal = list(map(str, range(max(self.token_bytes) + 1)))
-        self.merge = lru_cache(100_000)(self._merge)
-
-    def _merge(self, piece: str) -> tuple[int, ...]:
-        """Token ids of one piece: the pair with the lowest rank merges first, leftmost among equals."""
-        ids: list[int | None] = [self.byte_ids[b] for b in piece.encode()]
-        n, get = len(ids), self.merged.get
-        right, left = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(*m, i, ids[i], ids[i + 1]) for i in range(n - 1) if (m := get((ids[i], ids[i + 1])))]
-        heapq.heapify(heap)
-        while heap:
-            _, new, i, a, b = heapq.heappop(heap)
-            j = right[i] if ids[i] == a else n
-            if j >= n or ids[j] != b:
-                continue
-            ids[i], ids[j] = new, None
-            right[i] = k = right[j]
-            if k < n:
-                left[k] = i
-                if m := get((new, ids[k])):
-                    heapq.heappush(heap, (*m, i, new, ids[k]))
-            if (h := left[i]) >= 0 and (m := get((ids[h], new))):
-                heapq.heappush(heap, (*m, h, ids[h], new))
-        return tuple(x for x in ids if x is not None)
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; the text of a special token gives its id."""
-        ids: list[int] = []
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for piece in PIECES.findall(part):
-                    ids += self.merge(piece)
-        return ids
+        self.decimal = {i: b"%d," % i for i in self.token_bytes}
+        self.path = path
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer: slower, but it takes white space of any length."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        return tokenizer
+
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text; the text of a special token gives its id."""
+        try:
+            return self.ids[self.coder.encode_to_numpy(text, allowed_special="all")].tobytes()
+        except ValueError:  # a run of white space too long for the pattern
+            return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words that begin with a space and hold no other; merged in one go, as each space opens a token."""
+        found = self.coder.encode_to_numpy("".join(words), disallowed_special=())
+        edges = (4 * np.append(np.flatnonzero(self.opens[found]), len(found))).tolist()
+        ids = self.ids[found].tobytes()
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(2)
@@ -99,33 +91,36 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-class TextEncoder:
-    """Encodes whole texts word by word, remembering the ids of words it has met.
+V = TypeVar("V")
+
+
+class TextEncoder(Generic[V]):
+    """Encodes whole texts word by word, remembering what it has made of words it has met.
 
     A cut before a space never changes the ids unless white space stands on
     both sides of it; such texts, and texts with special tokens, are encoded in
-    one go. ``encode_new`` gets new words, ``encode_text`` a whole text; ids are
-    packed as little-endian 32-bit numbers.
+    one go. ``encode_words`` gets new words with the space before them, ``encode_text`` the rest.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], encode_text: Callable[[str], bytes],
-                 specials: Iterable[str]):
-        self.encode_new, self.encode_text, self.specials = encode_new, encode_text, tuple(specials)
-        self.known: dict[str, bytes] = {}  # by word, without the space before it
-        self.odd: set[str] = set()
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[V]], encode_text: Callable[[str], V], specials: Iterable[str]):
+        self.encode_words, self.encode_text, self.specials = encode_words, encode_text, tuple(specials)
+        self.known: dict[str, V] = {}  # by word, without the space before it
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[list[V]]:
+        """What was made of the parts of each text, in order."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         parts = [t.split(" ") for t in texts]
-        starts = dict.fromkeys(p.pop(0) for p in parts) if texts else {}
-        starts.update(zip(starts, self.encode_new(list(starts))))
-        new = list(set().union(*parts) - self.known.keys())
-        self.known.update(zip(new, self.encode_new([" " + x for x in new])))
-        self.odd.update(x for x in new if not x or x[0].isspace())
+        new = set().union(*(p[1:] for p in parts)) - self.known.keys()
+        new = [x for x in new if x and not x[0].isspace()]
+        self.known.update(zip(new, self.encode_words([" " + x for x in new])))
         get = self.known.__getitem__
-        return [self.encode_text(t) if not self.odd.isdisjoint(p) or any(s in t for s in self.specials)
-                else starts[t.partition(" ")[0]] + b"".join(map(get, p)) for t, p in zip(texts, parts)]
+        for text, (start, *words) in zip(texts, parts):
+            try:
+                found = list(map(get, words))
+            except KeyError:  # white space on both sides of a cut
+                found = None
+            yield [self.encode_text(text)] if found is None or any(s in text for s in self.specials) else [self.encode_text(start), *found]
 
 
 def pack(ids: Iterable[int]) -> bytes:
@@ -227,13 +222,15 @@ def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[str]:
      .groupBy("word").agg(F.count("*").alias("n")).write.parquet(path))
     counts = docs.sparkSession.read.parquet(path)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return [" " + r.word for r in counts.where(F.col("n") * size >= total).select("word").collect()]
+    words = (r.word for r in counts.where(F.col("n") * size >= total).select("word").collect())
+    return [" " + w for w in words if not w[0].isspace()]
 
 
 def publish_lexicon(spark: SparkSession, words: Iterable[str], tokenizer: str) -> str:
     """Compile words, write the arrays under the checkpoint folder and ship them; returns the file's name."""
     vocab = vocabulary(tokenizer)
-    entries = sorted((w.encode(), pack(vocab.encode(w))) for w in set(words))
+    words = list(set(words))
+    entries = sorted(zip((w.encode() for w in words), vocab.encode_words(words)))
     table = minimal_transducer([w for w, _ in entries], [i for _, i in entries])
     path = scratch_path(spark, "lexicon")
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -244,14 +241,22 @@ def publish_lexicon(spark: SparkSession, words: Iterable[str], tokenizer: str) -
     return path.rpartition("/")[2]
 
 
-@lru_cache(2)
-def _encoder(name: str, tokenizer: str) -> TextEncoder:
-    vocab, lexicon = vocabulary(tokenizer), Lexicon(np.memmap(SparkFiles.get(name), "<i4", "r"))
+def lexicon_lookup(name: str, vocab: Vocabulary) -> Callable[[list[str]], list[bytes]]:
+    """Packed ids of words: from the lexicon, or merged if it lacks them."""
+    lexicon = Lexicon(np.memmap(SparkFiles.get(name), "<i4", "r"))
 
-    def encode_new(words: list[str]) -> list[bytes]:
-        return [x if x is not None else pack(vocab.encode(w)) for w, x in zip(words, lexicon.find(words))]
+    def encode_words(words: list[str]) -> list[bytes]:
+        found = lexicon.find(words)
+        merged = iter(vocab.encode_words([w for w, x in zip(words, found) if x is None]))
+        return [next(merged) if x is None else x for x in found]
 
-    return TextEncoder(encode_new, lambda text: pack(vocab.encode(text)), vocab.special)
+    return encode_words
+
+
+@lru_cache(1)
+def _id_encoder(name: str, tokenizer: str) -> TextEncoder[bytes]:
+    vocab = vocabulary(tokenizer)
+    return TextEncoder(lexicon_lookup(name, vocab), vocab.encode, vocab.special)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000_000, text: str = "text") -> DataFrame:
@@ -262,12 +267,22 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000
     empty text has no ids; repeated rows each keep their row.
     """
     name = publish_lexicon(docs.sparkSession, frequent_words(docs, lexicon_words, text), tokenizer)
-    return map_texts(docs, lambda texts: [_encoder(name, tokenizer).encode(texts.to_pylist())], "ids binary", text=text)
+    return map_texts(docs, lambda texts: [list(map(b"".join, _id_encoder(name, tokenizer).encode(texts.to_pylist())))],
+                     "ids binary", text=text)
+
 
+def spelled(ids: bytes, vocab: Vocabulary) -> tuple[bytes, bytes]:
+    """Packed ids as decimal numbers, each with a comma, and the bytes that they decode to."""
+    numbers = np.frombuffer(ids, "<u4").tolist()
+    return b"".join(map(vocab.decimal.__getitem__, numbers)), b"".join(map(vocab.token_bytes.__getitem__, numbers))
 
-def decode(ids: np.ndarray, vocab: Vocabulary) -> str:
-    """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-    return b"".join(map(vocab.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+@lru_cache(1)
+def _spelling_encoder(name: str, tokenizer: str) -> TextEncoder[tuple[bytes, bytes]]:
+    vocab = vocabulary(tokenizer)
+    look_up = lexicon_lookup(name, vocab)
+    return TextEncoder(lambda words: [spelled(x, vocab) for x in look_up(words)],
+                       lambda text: spelled(vocab.encode(text), vocab), vocab.special)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000_000) -> DataFrame:
@@ -279,12 +294,11 @@ def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_0
     name = publish_lexicon(docs.sparkSession, frequent_words(docs, lexicon_words), tokenizer)
 
     def digests(texts: pa.StringArray) -> tuple[list, list, list]:
-        vocab = vocabulary(tokenizer)
         rows = []
-        for packed in _encoder(name, tokenizer).encode(texts.to_pylist()):
-            ids = np.frombuffer(packed, "<u4")
-            rows.append((len(ids), hashlib.sha256(",".join(map(vocab.decimal.__getitem__, ids.tolist())).encode()).hexdigest(),
-                         hashlib.sha256(decode(ids, vocab).encode()).hexdigest()))
+        for parts in _spelling_encoder(name, tokenizer).encode(texts.to_pylist()):
+            numbers, data = map(b"".join, zip(*parts))
+            text = data.decode("utf-8", "replace").encode()  # bytes that are not UTF-8 become replacement characters
+            rows.append((numbers.count(b","), hashlib.sha256(numbers[:-1]).hexdigest(), hashlib.sha256(text).hexdigest()))
         return tuple(map(list, zip(*rows)))
 
     return map_texts(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

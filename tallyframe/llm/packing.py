@@ -16,38 +16,21 @@ Spark then numbers the tails of each length and hands every one its place.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyframe.llm.bpe import TextEncoder, pack
+from tallyframe.llm.bpe import pack, vocabulary
 from tallyframe.llm.texts import map_texts
 from tallyframe.session import scratch_path
 
 PIECE = "struct<start:long,length:int,ids_crc32:long,cut_crc32:array<long>>"
 
 
-@lru_cache(2)
-def _encoder(path: str) -> TextEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [pack(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return TextEncoder(encode, lambda text: encode([text])[0], specials)
-
-
 def powers_of_two(length: int) -> list[int]:
     """The powers of two that add up to ``length``, largest first."""
     return [1 << k for k in reversed(range(length.bit_length())) if length >> k & 1]
@@ -219,8 +202,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     spark: SparkSession = docs.sparkSession
 
     def cut(texts: pa.StringArray) -> tuple[list, list]:
-        end = pack([end_id])
-        ids = [x + end for x in _encoder(tokenizer).encode(texts.to_pylist())]
+        end, encode = pack([end_id]), vocabulary(tokenizer).encode
+        ids = [encode(x) + end for x in texts.to_pylist()]
         return [len(x) // 4 for x in ids], [cut_document(x, window) for x in ids]
 
     path = scratch_path(spark, "packing")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyframe.llm.bpe import Lexicon, minimal_transducer, pack, round_trip_digests
+from tallyframe.llm.bpe import Lexicon, encode_documents, minimal_transducer, pack, round_trip_digests
 from tallyframe.llm.packing import pack_documents
 from tests.llm.helpers import documents
 
@@ -19,7 +19,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
     "the cat sat on the mat", "", None, " ", "  ", "   a", "a  \n b", "a\n b \n", "tab\t the  the   x ",
     "it's 'they'll", "<|endoftext|>", "a \n <|endoftext|> b<|endoftext|>", "Äpfel für 12345 Übermüdete!!! 漢字 🎉🎉",
-    "x" * 5000, "!?" * 300, "ab " * 3000, "the cat sat on the mat", "\x1c \x85 y", "\n\n\n", "é a‍ b",
+    "x" * 5000, "!?" * 300, "ab " * 3000, "the cat sat on the mat", "\x1c \x85 y", "\n\n\n", " " * 1_000_000 + "x", " <|endoftext|>x the", "é a‍ b",
 ]
 
 
@@ -50,6 +50,11 @@ def test_transducer_shares_suffixes_and_finds_only_its_words():
     assert Lexicon(minimal_transducer([], [])).find([" a"]) == [None]
 
 
+def test_encoded_documents(spark, reference):
+    got = {r.doc_id: r.ids for r in encode_documents(documents(spark, TEXTS), FILE).collect()}
+    assert got == {i: pack(reference.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
+
+
 @pytest.mark.parametrize("texts", [TEXTS, ["word " * n for n in range(1, 400, 3)], []])
 def test_packing_places_every_token_once(spark, reference, texts):
     rows = pack_documents(documents(spark, texts), FILE, window=256).collect()
