@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import SPACE, map_texts, text_bytes
@@ -29,10 +29,12 @@ LETTERS = 32
 #: A run has ``ORDER`` of at most ``SPAN`` letters; a string is the runs that begin at ``STARTS`` letters in a row.
 ORDER, SPAN, STARTS, DECAY = 4, 6, 4, 0.6
 RUNS = LETTERS ** ORDER
-#: Labelled texts of each kind to learn from, and the most landmarks.
-SAMPLE, LANDMARKS = 1500, 96
-#: Letters at the start of a string that toxic texts are searched for.
-MARK = 5
+#: Labelled texts of each kind to learn from, their bytes, and the most landmarks.
+SAMPLE, SAMPLE_BYTES, LANDMARKS = 1500, 2_000_000, 96
+#: Places of a telling string to learn from.
+EXAMPLES = 40
+#: Letters at the start of a string, the word's own start included, that toxic texts are searched for.
+MARKS = 4, 5, 7, 9
 
 NONE, BEGIN = 255, 31
 LETTER = np.full(256, NONE, np.uint8)  # signs and the first bytes of accented letters are left out
@@ -141,38 +143,49 @@ def best_strings(letters: Letters, scores: np.ndarray, n_texts: int) -> tuple[np
     return best, at
 
 
-def telling_strings(letters: Letters, toxic: np.ndarray, step: int = 1 << 21) -> np.ndarray:
-    """Where strings begin whose first ``MARK`` letters mark toxic texts: few that together cover most of these."""
-    n = len(letters.letter)
-    if n < MARK:
-        return np.zeros(0, np.int64)
-    parts = []
-    for start in range(0, n - MARK + 1, step):  # strings and their texts, once each; in steps to save memory
-        word = letters.word[start:start + step + MARK - 1]
-        inside = start + np.flatnonzero(word[MARK - 1:] == word[:len(word) - MARK + 1])
-        code = sum(letters.letter[inside + i].astype(np.int64) << (5 * i) for i in range(MARK))
-        pairs, first = np.unique(code << 20 | letters.text[inside], return_index=True)
-        parts.append((pairs, inside[first]))
-    pairs, first = np.unique(np.concatenate([p for p, _ in parts]), return_index=True)
-    place = np.concatenate([at for _, at in parts])[first]
-    code, text = pairs >> 20, pairs & ((1 << 20) - 1)
+def marked_texts(letters: Letters, toxic: np.ndarray, mark: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Texts and places of every string that toxic texts hold far more often than others, told apart by its first ``mark`` letters."""
+    n, bits, step = len(letters.letter), len(toxic).bit_length(), 1 << 20
+    parts = [np.zeros((2, 0), np.int64)]
+    for start in range(0, n - mark + 1, step):  # strings and their texts, once each; in steps to save memory
+        word = letters.word[start:start + step + mark - 1]
+        inside = start + np.flatnonzero(word[mark - 1:] == word[:len(word) - mark + 1])
+        code = np.zeros(len(inside), np.int64)
+        for i in range(mark):
+            code = code << 5 | letters.letter[inside + i]
+        pairs, first = np.unique(code << bits | letters.text[inside], return_index=True)
+        parts.append(np.stack([pairs, inside[first]]))
+    pairs, place = np.concatenate(parts, 1)
+    pairs, first = np.unique(pairs, return_index=True)
+    place, code, text = place[first], pairs >> bits, pairs & (1 << bits) - 1
     begins = np.flatnonzero(np.diff(code, prepend=-1))
+    if not len(begins):
+        return []
     bad = np.add.reduceat(toxic[text].astype(int), begins)
     good = np.diff(begins, append=len(code)) - bad
     share = (bad + 0.5) / (toxic.sum() + 1) / ((good + 0.5) / ((~toxic).sum() + 1))
-    telling = np.flatnonzero((bad >= 3) & (share >= 8))
-    covered, chosen = np.zeros(len(toxic), int), []
     ends = np.append(begins, len(code))
-    texts = {i: text[ends[i]:ends[i + 1]] for i in telling}
-    while texts and len(chosen) < LANDMARKS:
-        gain = {i: int((toxic[t] & (covered[t] < 2)).sum()) for i, t in texts.items()}
-        i = max(gain, key=gain.get)
-        if gain[i] < 3:
+    return [(text[ends[i]:ends[i + 1]].copy(), place[ends[i]:ends[i + 1]].copy()) for i in np.flatnonzero((bad >= 3) & (share >= 8))]
+
+
+def telling_strings(letters: Letters, toxic: np.ndarray) -> list[np.ndarray]:
+    """Few strings that together mark most toxic texts: where each begins in them."""
+    found = [x for mark in MARKS for x in marked_texts(letters, toxic, mark)]
+    covered, chosen = np.zeros(len(toxic), int), []
+    gain = np.array([int(toxic[text].sum()) for text, _ in found])
+    while len(found) and len(chosen) < LANDMARKS:
+        i = int(np.argmax(gain))
+        text, place = found[i]
+        new = int((toxic[text] & (covered[text] < 2)).sum()) if gain[i] > 0 else 0
+        if gain[i] > new >= 0 and gain[i] > 0:  # others may gain more now
+            gain[i] = new
+            continue
+        if new < 3:
             break
-        covered[texts.pop(i)] += 1
-        chosen.append(i)
-    return np.concatenate([place[ends[i]:ends[i + 1]][toxic[text[ends[i]:ends[i + 1]]]] for i in chosen]
-                          or [np.zeros(0, np.int64)])
+        covered[text] += 1
+        chosen.append(place[toxic[text]])
+        gain[i] = 0
+    return chosen
 
 
 def fit_machine(features: np.ndarray, sign: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
@@ -202,18 +215,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * (best - self.middle), -30, 30)))
 
 
-def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 4) -> ToxicityModel:
+def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 8) -> ToxicityModel:
     """Learn from labelled texts; each round adds the strings of clean texts that look most toxic so far."""
     letters = letters_of(texts)
-    positive = telling_strings(letters, toxic)
-    if not len(positive):
+    telling = telling_strings(letters, toxic)
+    if not telling:
         return ToxicityModel(np.zeros(RUNS, np.float32), 1.0, 5.0)
     rng = np.random.default_rng(3)
     clean = np.flatnonzero(~toxic[letters.text])
     negative = rng.choice(clean, min(4000, len(clean)), replace=False) if len(clean) else clean
 
-    marks = np.unique(np.concatenate([rng.choice(positive, min(LANDMARKS * 3 // 4, len(positive)), replace=False),
-                                      negative[:LANDMARKS // 4]]))
+    # every string counts alike, whatever the language and however many texts hold it
+    positive = np.concatenate([rng.choice(places, EXAMPLES, replace=len(places) < EXAMPLES) for places in telling])
+    marks = np.unique(np.concatenate([*(places[:1] for places in telling), negative[:LANDMARKS // 4]]))
     codes, weights = string_runs(letters, marks)
     known = np.unique(codes)  # runs that no landmark has add nothing to the kernel
     place = np.full(RUNS, len(known), np.int32)
@@ -264,17 +278,19 @@ def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "middle": model.middle}])
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
     """Learn from at most ``sample`` toxic and as many clean labelled documents, chosen by a hash of doc_id.
 
-    One task reads these documents; the driver receives only the model.
+    The texts of each kind have ``sample_bytes`` at most; those beyond are left out whole. One task
+    reads these documents; the driver receives only the model.
     """
     order = (F.xxhash64("doc_id"), "doc_id")
     known = labels.where("doc_id is not null").select("doc_id", "toxic")
     chosen = known.where("toxic = 1").orderBy(*order).limit(sample).unionByName(
         known.where("toxic = 0").orderBy(*order).limit(sample))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    found = (rows.select(F.col("doc_id").cast("long"), "text", (F.col("toxic") == 1).alias("toxic")).repartition(1)
+    rows = docs.select("doc_id", "text").where(F.octet_length("text") <= sample_bytes // 8).join(F.broadcast(chosen), "doc_id")
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order))
+    found = (rows.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).select(F.col("doc_id").cast("long"), "text", (F.col("toxic") == 1).alias("toxic")).repartition(1)
              .mapInArrow(fit_rows, "weights binary, slope double, middle double").collect())
     if not found:  # no labelled text at all
         return fit(pa.array([], pa.string()), np.zeros(0, bool))
