@@ -273,7 +273,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000
 
 def spelled(ids: bytes, vocab: Vocabulary) -> tuple[bytes, bytes]:
     """Packed ids as decimal numbers, each with a comma, and the bytes that they decode to."""
-    numbers = np.frombuffer(ids, "<u4").tolist()
+    numbers = memoryview(ids).cast("I").tolist()
     return b"".join(map(vocab.decimal.__getitem__, numbers)), b"".join(map(vocab.token_bytes.__getitem__, numbers))
 
 
@@ -297,8 +297,11 @@ def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_0
         rows = []
         for parts in _spelling_encoder(name, tokenizer).encode(texts.to_pylist()):
             numbers, data = map(b"".join, zip(*parts))
-            text = data.decode("utf-8", "replace").encode()  # bytes that are not UTF-8 become replacement characters
-            rows.append((numbers.count(b","), hashlib.sha256(numbers[:-1]).hexdigest(), hashlib.sha256(text).hexdigest()))
+            try:
+                data.decode()
+            except UnicodeDecodeError:  # bytes that are not UTF-8 become replacement characters
+                data = data.decode("utf-8", "replace").encode()
+            rows.append((numbers.count(b","), hashlib.sha256(numbers[:-1]).hexdigest(), hashlib.sha256(data).hexdigest()))
         return tuple(map(list, zip(*rows)))
 
     return map_texts(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

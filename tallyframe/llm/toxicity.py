@@ -31,10 +31,12 @@ ORDER, SPAN, STARTS, DECAY = 4, 6, 4, 0.6
 RUNS = LETTERS ** ORDER
 #: Labelled texts of each kind to learn from, their bytes, and the most landmarks.
 SAMPLE, SAMPLE_BYTES, LANDMARKS = 1500, 2_000_000, 96
+#: Parts in which these strings are counted.
+SHARES = 7
 #: Places of a telling string to learn from.
 EXAMPLES = 40
-#: Letters at the start of a string, the word's own start included, that toxic texts are searched for.
-MARKS = 4, 5, 7, 9
+#: Letters at the start of a string, the word's own start included, that toxic texts are searched for; the longer wins among equals.
+MARKS = 9, 7, 5, 4
 
 NONE, BEGIN = 255, 31
 LETTER = np.full(256, NONE, np.uint8)  # signs and the first bytes of accented letters are left out
@@ -143,9 +145,37 @@ def best_strings(letters: Letters, scores: np.ndarray, n_texts: int) -> tuple[np
     return best, at
 
 
+def best_by_text(letters: Letters, weights: np.ndarray, n_texts: int, size: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """What ``best_strings`` finds, a few texts at a time to save memory."""
+    best, at, start = np.zeros(n_texts, np.float32), np.full(n_texts, -1), 0
+    while start < len(letters.letter):
+        end = int(np.searchsorted(letters.text, letters.text[min(start + size, len(letters.text) - 1)], "right"))
+        part = Letters(letters.letter[start:end], letters.word[start:end], letters.text[start:end])
+        score, place = best_strings(part, string_scores(part, weights), n_texts)
+        found = place >= 0
+        best[found], at[found] = score[found], place[found] + start
+        start = end
+    return best, at
+
+
+def letters_by_slice(texts: pa.StringArray, size: int = 64) -> Letters:
+    """The letters of many texts, found a few texts at a time to save memory."""
+    parts, words = [], 0
+    for first in range(0, len(texts), size):
+        part = letters_of(texts.slice(first, size))
+        parts.append(Letters(part.letter, part.word + np.int32(words), part.text + np.int32(first)))
+        words += int(part.word[-1]) + 1 if len(part.word) else 0
+    return Letters(*(np.concatenate([getattr(p, x) for p in parts] or [np.zeros(0, np.int32)]) for x in ("letter", "word", "text")))
+
+
 def marked_texts(letters: Letters, toxic: np.ndarray, mark: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Texts and places of every string that toxic texts hold far more often than others, told apart by its first ``mark`` letters."""
-    n, bits, step = len(letters.letter), len(toxic).bit_length(), 1 << 20
+    return [x for share in range(SHARES) for x in marked_share(letters, toxic, mark, share)]
+
+
+def marked_share(letters: Letters, toxic: np.ndarray, mark: int, share: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Those of the strings whose number leaves the remainder ``share``; one part at a time saves memory."""
+    n, bits, step = len(letters.letter), len(toxic).bit_length(), 1 << 18
     parts = [np.zeros((2, 0), np.int64)]
     for start in range(0, n - mark + 1, step):  # strings and their texts, once each; in steps to save memory
         word = letters.word[start:start + step + mark - 1]
@@ -153,6 +183,8 @@ def marked_texts(letters: Letters, toxic: np.ndarray, mark: int) -> list[tuple[n
         code = np.zeros(len(inside), np.int64)
         for i in range(mark):
             code = code << 5 | letters.letter[inside + i]
+        mine = code % SHARES == share
+        code, inside = code[mine], inside[mine]
         pairs, first = np.unique(code << bits | letters.text[inside], return_index=True)
         parts.append(np.stack([pairs, inside[first]]))
     pairs, place = np.concatenate(parts, 1)
@@ -163,9 +195,9 @@ def marked_texts(letters: Letters, toxic: np.ndarray, mark: int) -> list[tuple[n
         return []
     bad = np.add.reduceat(toxic[text].astype(int), begins)
     good = np.diff(begins, append=len(code)) - bad
-    share = (bad + 0.5) / (toxic.sum() + 1) / ((good + 0.5) / ((~toxic).sum() + 1))
+    ratio = (bad + 0.5) / (toxic.sum() + 1) / ((good + 0.5) / ((~toxic).sum() + 1))
     ends = np.append(begins, len(code))
-    return [(text[ends[i]:ends[i + 1]].copy(), place[ends[i]:ends[i + 1]].copy()) for i in np.flatnonzero((bad >= 3) & (share >= 8))]
+    return [(text[ends[i]:ends[i + 1]].copy(), place[ends[i]:ends[i + 1]].copy()) for i in np.flatnonzero((bad >= 3) & (ratio >= 8))]
 
 
 def telling_strings(letters: Letters, toxic: np.ndarray) -> list[np.ndarray]:
@@ -217,7 +249,7 @@ class ToxicityModel:
 
 def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 8) -> ToxicityModel:
     """Learn from labelled texts; each round adds the strings of clean texts that look most toxic so far."""
-    letters = letters_of(texts)
+    letters = letters_by_slice(texts)
     telling = telling_strings(letters, toxic)
     if not telling:
         return ToxicityModel(np.zeros(RUNS, np.float32), 1.0, 5.0)
@@ -240,8 +272,8 @@ def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 8) -> ToxicityMo
 
     def features(at: np.ndarray) -> np.ndarray:
         parts = [np.zeros((0, table.shape[1]))]
-        for i in range(0, len(at), 500):
-            codes, weights = string_runs(letters, at[i:i + 500])
+        for i in range(0, len(at), 100):
+            codes, weights = string_runs(letters, at[i:i + 100])
             parts.append(np.einsum("nt,ntm->nm", weights, table[place[codes]]))
         return np.concatenate(parts)
 
@@ -251,7 +283,7 @@ def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 8) -> ToxicityMo
         machine = fit_machine(x, np.concatenate([np.ones(len(x_positive)), -np.ones(len(x_negative))]))
         weights = np.zeros(RUNS, np.float32)
         weights[known] = table[:-1] @ machine[:-1]
-        best, at = best_strings(letters, string_scores(letters, weights), len(texts))
+        best, at = best_by_text(letters, weights, len(texts))
         x_negative = np.concatenate([x_negative, features(at[~toxic & (at >= 0)])])
     middle, slope = fit_threshold(best, toxic)
     return ToxicityModel(weights, slope, middle)
@@ -260,7 +292,7 @@ def fit(texts: pa.StringArray, toxic: np.ndarray, rounds: int = 8) -> ToxicityMo
 def fit_threshold(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """The score that separates the labelled texts best, amid the widest gap there, and a slope.
 
-    Most texts are clean, so a clean text taken for a toxic one counts as four errors.
+    Most texts are clean, so a clean text taken for a toxic one counts as two errors.
     """
     order = np.argsort(best)
     errors = np.concatenate([[0], np.cumsum(toxic[order])]) + np.concatenate([4 * np.cumsum(~toxic[order][::-1])[::-1], [0]])
