@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import LOWER, find_words, hash_words, map_texts, mix, text_bytes, text_slices
+from tallyframe.llm.texts import LOWER, find_words, hash_words, map_texts, mix, returning_memory, text_bytes, text_slices
 from tallyframe.llm.vectors import least_linked
 from tallyframe.operators.graph import connected_components
 from tallyframe.session import scratch_path
@@ -136,8 +136,8 @@ def frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, int]:
         yield found()
 
     path = scratch_path(docs.sparkSession, "frequent-shingles")
-    (docs.select("text").mapInArrow(gather, "bucket long, once binary, again binary, times binary")
-     .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "value long, n long").write.parquet(path))
+    (docs.select("text").mapInArrow(returning_memory(gather), "bucket long, once binary, again binary, times binary")
+     .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(returning_memory(count), "value long, n long").write.parquet(path))
     counts = docs.sparkSession.read.parquet(path)
     by_size = dict(counts.groupBy(F.floor(F.log2("n")).alias("k")).count().collect())
     least = 0
@@ -182,7 +182,7 @@ def build_index(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
                     [pa.array(np.concatenate(keys).view(np.int64)), spread(combined, bool), spread(rare, np.int32),
                      spread(digest, np.int64), spread(n, np.int32)], ["key", "combined", "rare", "digest", "n"])
 
-    return docs.select("text").mapInArrow(index, "key long, combined boolean, rare int, digest long, n int")
+    return docs.select("text").mapInArrow(returning_memory(index), "key long, combined boolean, rare int, digest long, n int")
 
 
 def candidate_pairs(index: DataFrame) -> DataFrame:
@@ -235,7 +235,7 @@ def candidate_pairs(index: DataFrame) -> DataFrame:
                                              ["a", "b", "combined"])
 
     return (index.repartition("key").sortWithinPartitions("key", "combined", "rare", "digest").select(columns)
-            .mapInArrow(pair, "a long, b long, combined boolean").distinct())
+            .mapInArrow(returning_memory(pair), "a long, b long, combined boolean").distinct())
 
 
 def may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pc.or_(batch["combined"], pa.array(keep, pa.bool_())))
 
     side = lambda x: sets.select(F.col("digest").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("n_shingles").alias(f"{x}_n"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(returning_memory(compare), "a long, b long")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -269,7 +269,7 @@ def link_to_hubs(members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["id"], batch["hub"], pa.array(linked, pa.bool_())], ["id", "hub", "linked"])
 
     hubs = members.where("id = hub").select("hub", F.col("shingles").alias("hub_shingles"))
-    return members.select("id", "hub", "shingles").join(hubs, "hub").mapInArrow(compare, "id long, hub long, linked boolean")
+    return members.select("id", "hub", "shingles").join(hubs, "hub").mapInArrow(returning_memory(compare), "id long, hub long, linked boolean")
 
 
 def link_the_rest(members: DataFrame, compared: DataFrame) -> DataFrame:

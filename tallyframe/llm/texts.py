@@ -7,6 +7,8 @@ gives the same words as working on characters.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +40,22 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
         first = last
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                     ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same function over batches, which gives freed memory back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks, and with them all memory their allocators hold on to.
+    """
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return runs
+
+
 def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], fields: str,
               keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Columns ``keep`` of ``df`` plus new ``fields`` computed from each whole text.
@@ -57,7 +75,7 @@ def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], fiel
                 made = [pa.array(x, t) for x, t in zip(compute(texts), types)]
                 yield pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + made, names=schema.names)
 
-    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(returning_memory(run), schema)
 
 
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import SPACE, map_texts, text_bytes
+from tallyframe.llm.texts import SPACE, map_texts, returning_memory, text_bytes
 
 LETTERS = 32
 #: A run has ``ORDER`` of at most ``SPAN`` letters; a string is the runs that begin at ``STARTS`` letters in a row.
@@ -323,7 +323,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes
     rows = docs.select("doc_id", "text").where(F.octet_length("text") <= sample_bytes // 8).join(F.broadcast(chosen), "doc_id")
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order))
     found = (rows.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).select(F.col("doc_id").cast("long"), "text", (F.col("toxic") == 1).alias("toxic")).repartition(1)
-             .mapInArrow(fit_rows, "weights binary, slope double, middle double").collect())
+             .mapInArrow(returning_memory(fit_rows), "weights binary, slope double, middle double").collect())
     if not found:  # no labelled text at all
         return fit(pa.array([], pa.string()), np.zeros(0, bool))
     return ToxicityModel(np.frombuffer(found[0].weights, np.float32), found[0].slope, found[0].middle)
