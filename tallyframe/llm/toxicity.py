@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import SPACE, map_texts, returning_memory, text_bytes
+from tallyframe.llm.texts import SPACE, map_texts, returning_memory, text_bytes, text_slices
 
 LETTERS = 32
 #: A run has ``ORDER`` of at most ``SPAN`` letters; a string is the runs that begin at ``STARTS`` letters in a row.
@@ -304,8 +304,10 @@ def fit_threshold(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Learn from all labelled rows of one task; gives one row that holds the model."""
-    rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.bool_())]))
-    rows = rows.sort_by("doc_id")  # the same model whatever order the rows arrive in
+    found = list(batches)
+    if not found:
+        return
+    rows = pa.Table.from_batches(found).sort_by("doc_id")  # the same model whatever order the rows arrive in
     model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
     yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "middle": model.middle}])
 
@@ -329,15 +331,23 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes
     return ToxicityModel(np.frombuffer(found[0].weights, np.float32), found[0].slope, found[0].middle)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], name: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """Add the probability that each whole text is toxic; null and empty texts count as having no words."""
-    return map_texts(docs, lambda texts: [model.score(texts).astype(np.float64)], f"{name} double", keep=keep)
+    return map_texts(docs, lambda texts: [model.score(texts).astype(np.float64)], "score double", keep=keep)
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose text is not toxic, with all their columns."""
-    scored = with_toxicity(docs, train(docs, labels), docs.columns, "toxicity_score")
-    return scored.where("toxicity_score < 0.5").select(docs.columns)
+    """The documents whose text is not toxic, with all their columns as they are.
+
+    Null and empty texts stay, and repeated rows are each judged by their text. Only texts go to Python.
+    """
+    model = train(docs, labels)
+
+    def civil(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([model.score(part) < 0.5 for _, part in text_slices(batch, "text")] or [np.zeros(0, bool)]))
+
+    return docs.where(F.arrow_udf(civil, "boolean")("text"))
 
 
 def held_out_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tallyframe.llm.toxicity import (BEGIN, DECAY, LETTERS, ORDER, RUNS, SPAN, STARTS, held_out_toxicity, keep_civil,
                                      letters_of, string_scores)
@@ -50,3 +51,13 @@ def test_insults_are_found_when_spelled_with_gaps(spark):
     assert civil.columns == docs.columns and {401, 400}.isdisjoint(r.doc_id for r in civil.collect())
     assert keep_civil(docs, labels.limit(0)).count() == docs.count()
     assert held_out_toxicity(documents(spark, []), labels).count() == 0
+
+
+def test_own_columns_stay_and_labels_may_be_required(spark):
+    """The insults are made up for the test."""
+    texts = [f"{'you are a grobnik ' if i % 2 else 'nice weather today '}number {i}" for i in range(40)]
+    docs = documents(spark, [*texts, None, ""]).withColumn("toxicity_score", F.lit("own")).withColumn("score", F.lit(7))
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 1, 1).otherwise(0).alias("toxic"))
+    kept = keep_civil(docs, labels).collect()
+    assert {r.doc_id for r in kept} == {*range(0, 40, 2), 40, 41}
+    assert {(r.toxicity_score, r.score) for r in kept} == {("own", 7)}
