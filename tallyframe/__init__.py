@@ -5,7 +5,7 @@ Subpackages:
 
 * ``functions`` - column expressions (splitting, tokenizing, parsing, labels).
 * ``sources``   - readers for the Parquet tables and the delimited text files.
-* ``sinks``     - text and table writers, keyed merges and the output guard.
+* ``sinks``     - text and table writers, keyed tables and the output guard.
 * ``operators`` - reusable DataFrame operators (aggregates, top-k, dedup,
   sessions, graph iterations, sketches, models).
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)``.
