@@ -15,7 +15,7 @@ import json
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyframe.llm.texts import map_texts
+from tallyframe.llm.texts import kept_by_worker, map_texts
 from tallyframe.session import scratch_path
 
 #: The split of byte-level BPE into pieces that merges never cross.
@@ -86,7 +86,7 @@ class Vocabulary:
         return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
 
-@lru_cache(2)
+@kept_by_worker
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
@@ -253,7 +253,7 @@ def lexicon_lookup(name: str, vocab: Vocabulary) -> Callable[[list[str]], list[b
     return encode_words
 
 
-@lru_cache(1)
+@kept_by_worker
 def _id_encoder(name: str, tokenizer: str) -> TextEncoder[bytes]:
     vocab = vocabulary(tokenizer)
     return TextEncoder(lexicon_lookup(name, vocab), vocab.encode, vocab.special)
@@ -268,7 +268,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_000
     """
     name = publish_lexicon(docs.sparkSession, frequent_words(docs, lexicon_words, text), tokenizer)
     return map_texts(docs, lambda texts: [list(map(b"".join, _id_encoder(name, tokenizer).encode(texts.to_pylist())))],
-                     "ids binary", text=text)
+                     "ids binary", text=text, uses_kept=True)
 
 
 def spelled(ids: bytes, vocab: Vocabulary) -> tuple[bytes, bytes]:
@@ -277,7 +277,7 @@ def spelled(ids: bytes, vocab: Vocabulary) -> tuple[bytes, bytes]:
     return b"".join(map(vocab.decimal.__getitem__, numbers)), b"".join(map(vocab.token_bytes.__getitem__, numbers))
 
 
-@lru_cache(1)
+@kept_by_worker
 def _spelling_encoder(name: str, tokenizer: str) -> TextEncoder[tuple[bytes, bytes]]:
     vocab = vocabulary(tokenizer)
     look_up = lexicon_lookup(name, vocab)
@@ -304,4 +304,4 @@ def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = 1_0
             rows.append((numbers.count(b","), hashlib.sha256(numbers[:-1]).hexdigest(), hashlib.sha256(data).hexdigest()))
         return tuple(map(list, zip(*rows)))
 
-    return map_texts(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", uses_kept=True)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import map_texts
+from tallyframe.llm.texts import map_texts, unused_name
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "key", "signed")
@@ -211,8 +211,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     def clean(texts: pa.StringArray) -> list[list]:
         return [[redact(t) for t in texts.to_pylist()]]
 
-    cleaned = map_texts(docs, clean, "clean_text string", keep=docs.columns)
-    text = F.when(F.col("text").isNotNull(), F.col("clean_text"))
+    cleaned_text = unused_name(docs, "clean_text")
+    cleaned = map_texts(docs, clean, f"{cleaned_text} string", keep=docs.columns)
+    text = F.when(F.col("text").isNotNull(), F.col(cleaned_text))
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
                                 if "n_chars" in docs.columns else {})
     return cleaned.withColumns(changed).select(docs.columns)

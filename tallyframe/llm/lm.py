@@ -36,6 +36,8 @@ END = np.int64(-1)
 CONTEXT, WIDTH = 8, 16
 #: Tokens per step of training, noise samples per step, and distance between the tokens learned from.
 BATCH, NOISE, STRIDE = 1024, 64, 4
+#: Bytes of text whose tokens are shuffled together while learning.
+LEARNED_BYTES = 2 << 20
 
 
 @dataclass
@@ -227,7 +229,7 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rng, learned = LogBilinear(vocab.unit_count), np.random.default_rng(11), 0
         for batch in batches:
-            for _, texts in text_slices(batch, "text"):
+            for _, texts in text_slices(batch, "text", LEARNED_BYTES):
                 words = words_of(texts)
                 place, known = find_known(words, vocab)
                 units = np.where(known, vocab.unit[place], OWN + words.ending) if len(vocab.unit) else OWN + words.ending

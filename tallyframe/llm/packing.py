@@ -207,7 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         return [len(x) // 4 for x in ids], [cut_document(x, window) for x in ids]
 
     path = scratch_path(spark, "packing")
-    (map_texts(docs, cut, f"doc_tokens long, pieces array<{PIECE}>")
+    (map_texts(docs, cut, f"doc_tokens long, pieces array<{PIECE}>", uses_kept=True)
      .select("doc_id", "doc_tokens", F.inline("pieces"))
      .withColumn("part", F.spark_partition_id()).write.parquet(path))
     pieces = spark.read.parquet(path)

@@ -350,6 +350,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the least doc_id of their component, with all their columns; rows that repeat it go."""
-    first = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    """The documents with the least doc_id of their component, with all their columns; rows that repeat it go.
+
+    Rows without a doc_id can't be told apart by it, so they stay as they are.
+    """
+    named = docs.where("doc_id is not null")
+    first = link_documents(named).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -11,6 +11,8 @@ import ctypes
 import gc
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text that one step of a task holds at once; a longer text is its own step.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -28,41 +30,70 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; null texts become empty."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES
+                ) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text; null texts become empty."""
     texts = batch.column(column).cast(pa.string()).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(first, last - first), texts.slice(first, last - first)
         first = last
 
 
-def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+M = TypeVar("M", bound=Callable)
+_kept: list = []
+
+
+def kept_by_worker(make: M) -> M:
+    """Keep what ``make`` returned last for later tasks of the same worker, until ``drop_kept`` is called."""
+    kept = lru_cache(1)(make)
+    _kept.append(kept)
+    return kept
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def drop_kept() -> None:
+    """Let go of all that earlier tasks have left in this worker."""
+    if any(x.cache_info().currsize for x in _kept):
+        for x in _kept:
+            x.cache_clear()
+        return_memory()
+
+
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], uses_kept: bool = False
                      ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The same function over batches, which gives freed memory back to the system when a task ends.
 
     Spark keeps Python workers for later tasks, and with them all memory their allocators hold on to.
+    What ``kept_by_worker`` has kept is dropped first, unless the function uses it.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not uses_kept:
+            drop_kept()
         yield from run(batches)
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        return_memory()
 
     return runs
 
 
 def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], fields: str,
-              keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+              keep: Sequence[str] = ("doc_id",), text: str = "text", uses_kept: bool = False) -> DataFrame:
     """Columns ``keep`` of ``df`` plus new ``fields`` computed from each whole text.
 
     ``compute`` gets an array of texts (null: empty) and returns one column of
     the same length per field. A kept column named like a new one is replaced.
-    Rows keep their partition, so nothing is shuffled.
+    Rows keep their partition, so nothing is shuffled. ``uses_kept`` says that ``compute`` calls
+    functions marked ``kept_by_worker``.
     """
     new = T._parse_datatype_string(fields)
     kept = [c for c in keep if c not in new.names]
@@ -75,7 +106,15 @@ def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], fiel
                 made = [pa.array(x, t) for x, t in zip(compute(texts), types)]
                 yield pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + made, names=schema.names)
 
-    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(returning_memory(run), schema)
+    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(returning_memory(run, uses_kept), schema)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +176,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
             table = np.full(size, base, np.uint64)
             table[0] = 1
             tables.append(np.multiply.accumulate(table))
-        if n > 4 * SLICE_BYTES:
+        if n > 4 * SLICE_BYTES + 1:
             return tables
         _powers[:] = tables
     return _powers

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import SPACE, map_texts, returning_memory, text_bytes, text_slices
+from tallyframe.llm.texts import SPACE, drop_kept, map_texts, returning_memory, text_bytes, text_slices
 
 LETTERS = 32
 #: A run has ``ORDER`` of at most ``SPAN`` letters; a string is the runs that begin at ``STARTS`` letters in a row.
@@ -344,6 +344,7 @@ def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = train(docs, labels)
 
     def civil(texts: pa.Array) -> pa.Array:
+        drop_kept()
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         return pa.array(np.concatenate([model.score(part) < 0.5 for _, part in text_slices(batch, "text")] or [np.zeros(0, bool)]))
 

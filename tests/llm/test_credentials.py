@@ -79,7 +79,9 @@ def test_digests_and_redaction(spark):
     assert rows[0].spans == "assign:3:19,hex:24:64"
     assert rows[0].base_sha256 == hashlib.sha256(rows[0].spans.encode()).hexdigest()
     assert rows[1].base_sha256 == rows[3].base_sha256 == hashlib.sha256(b"").hexdigest()
+    docs = docs.selectExpr("*", "'own' as clean_text")
     clean = redact_secrets(docs)
     assert clean.columns == docs.columns
+    assert {r.clean_text for r in clean.collect()} == {"own"}
     assert {r.doc_id: (r.text, r.n_chars) for r in clean.collect()} == {
         0: ("my [secret] and [secret]", 24), 1: (None, None), 2: ("", 0), 3: ("clean", 5)}

@@ -80,3 +80,10 @@ def test_versions_that_share_only_frequent_shingles_are_linked(spark, monkeypatc
 
 def test_no_documents_give_no_rows(spark):
     assert link_documents(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = documents(spark, ["a b c d e f", "a b c d e f", "g h i"]).union(
+        documents(spark, ["a b c d e f", None]).selectExpr("null", "text", "lang", "source", "n_chars"))
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(0, "a b c d e f"), (2, "g h i"), (None, "a b c d e f"), (None, None)], key=str)
