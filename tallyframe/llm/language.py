@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import LOWER, Words, find_words, hash_words, map_texts, text_bytes
+from tallyframe.llm.texts import LOWER, SPACE, Words, find_words, hash_words, map_texts, text_bytes
 
 CHAIN = 64
 #: Hashed places for features of words and affixes, and for letter triples.
@@ -30,7 +30,10 @@ UNKNOWN = "und"
 
 @dataclass
 class Features:
-    """Places of the features of all words, in chains: ``chain`` and ``at`` say where each word stands."""
+    """Places of the features of all words, in chains: ``chain`` and ``at`` say where each word stands.
+
+    ``triples`` holds one place per byte of a word, for the triple that ends there; ``begin`` says where each word's begin.
+    """
 
     words: np.ndarray
     triples: np.ndarray
@@ -47,15 +50,20 @@ def features_of(texts: pa.StringArray) -> Features:
     size = np.minimum(words.end - words.start, 3)
     parts = [words, Words(words.start, words.start + size, words.text), Words(words.end - size, words.end, words.text)]
     places = [(hash_words(data, p) + np.uint64(i)) % np.uint64(WORD_PLACES) for i, p in enumerate(parts)]
-    code = data.astype(np.uint32)
-    triple = code.copy()
-    triple[1:] += code[:-1] << np.uint32(8)
-    triple[2:] += code[:-2] << np.uint32(16)
-    triple = (triple * np.uint32(2654435761)) >> np.uint32(16)
+    triple = data.astype(np.uint32)
+    for back in (1, 2):
+        earlier = np.full(len(data), ord(" "), np.uint32)
+        earlier[back:] = data[:-back]
+        for i in range(back):  # before a text there is white space, not the text before it
+            begins = starts[:-1] + i
+            earlier[begins[begins < len(data)]] = ord(" ")
+        triple += earlier << np.uint32(8 * back)
+    triple = ((triple * np.uint32(2654435761)) >> np.uint32(16))[~SPACE[data]]
+    length = words.end - words.start
     first = words.bounds(len(texts))
     within = np.arange(len(words.start)) - first[words.text]
     chains = -(-np.diff(first) // CHAIN)
-    return Features(np.stack(places, 1).astype(np.int64), triple, words.start,
+    return Features(np.stack(places, 1).astype(np.int64), triple, np.cumsum(length) - length,
                     (np.cumsum(chains) - chains)[words.text] + within // CHAIN, within % CHAIN, words.text)
 
 
@@ -71,7 +79,6 @@ class LanguageField:
     def word_scores(self, f: Features) -> np.ndarray:
         score = self.word[f.words].sum(1)
         if len(f.begin):
-            # the last word's triples run to the end of the text; white space after a word counts with it
             score += np.add.reduceat(self.triple[f.triples], f.begin)
         return score
 

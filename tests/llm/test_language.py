@@ -31,6 +31,17 @@ def test_forward_backward_matches_all_paths():
     assert np.allclose(chance[:4], want, atol=1e-4) and np.allclose(changes, moves, atol=1e-4)
 
 
+def test_features_depend_on_the_text_alone():
+    texts = ["hello world", "a", "", " bc  d ", "é", "  ", "xyz"]
+    together = features_of(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone, own = features_of(pa.array([text])), np.flatnonzero(together.text == i)
+        assert (together.words[own] == alone.words).all()
+        if len(own):
+            begin = together.begin[own[0]]
+            assert (together.triples[begin:begin + len(alone.triples)] == alone.triples).all()
+
+
 def test_switched_text_is_labelled_word_by_word():
     rng = random.Random(2)
     languages = [rng.choice(["aa", "bb"]) for _ in range(200)]
