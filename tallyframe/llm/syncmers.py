@@ -1,9 +1,9 @@
 """Fingerprints of documents from closed syncmers, in DataFrame functions only.
 
-A run of four words is an anchor if the smallest word hash among them is
-that of its first or last word. Whether a run is an anchor depends on nothing
-outside it, so texts that share a passage share its anchors wherever it stands.
-A fingerprint is the sorted set of the smallest anchor hashes.
+A text is read as units: words, or single characters where a word is so long that the script or the data
+doesn't set words apart. A run of four units is an anchor if the least hash among them is that of its first
+or last unit. Whether a run is an anchor depends on nothing outside it, so texts that share a
+passage share its anchors wherever it stands. A fingerprint holds every anchor with its position.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words in a run, and anchors in a fingerprint.
-RUN = 4
-ANCHORS = 64
+#: Units in a run, and bytes from which a word is read as characters.
+RUN, LONG_WORD = 4, 33
+#: Low bits of an anchor that hold its position, and bits above them that hold its hash; two stay free for comparing.
+PLACE_BITS, HASH_BITS = 30, 32
 
 
 def bind(value: Column, use) -> Column:
@@ -21,29 +22,46 @@ def bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def anchors(text: Column, run: int = RUN, size: int = ANCHORS) -> Column:
-    """The ``size`` smallest distinct anchor hashes of a text, sorted; a text shorter than a run is one anchor."""
+def anchors(text: Column) -> Column:
+    """All anchors of a text, sorted: each a hash in the high bits and the number of units before it in the low ones.
+
+    Before and after the text stand units that are never the least, so every text has anchors, short and empty ones too.
+    """
+    def units(words: Column) -> Column:
+        long = lambda w: F.octet_length(w) >= LONG_WORD
+        return F.when(F.exists(words, long), F.flatten(F.transform(
+            words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))).otherwise(words)
+
     def select(hashes: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
-            later = [F.get(hashes, i + j) for j in range(1, run)]
+            later = [F.get(hashes, i + j) for j in range(1, RUN)]
             at_edge = F.least(first, later[-1]) <= F.least(*later[:-1])
-            return F.when(later[-1].isNotNull() & at_edge, F.xxhash64(first, *later))
+            place = F.shiftleft(F.xxhash64(first, *later).bitwiseAND(F.lit(2 ** HASH_BITS - 1)), PLACE_BITS).bitwiseOR(i.cast("long"))
+            return F.when(later[-1].isNotNull() & at_edge, place)
 
-        return F.when(F.size(hashes) < run, F.array(F.xxhash64(hashes))).otherwise(
-            F.array_compact(F.transform(hashes, anchor)))
+        return F.array_compact(F.transform(hashes, anchor))
 
-    words = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
-    return F.slice(F.sort_array(F.array_distinct(bind(words, select))), 1, size)
+    edge = F.array_repeat(F.lit(2 ** 63 - 1), RUN - 1)
+    hashes = F.transform(bind(F.split(text, " "), units), lambda u: F.xxhash64(u))
+    return F.sort_array(bind(F.concat(edge, hashes, edge), select))
 
 
-def likeness(a: Column, b: Column, size: int = ANCHORS) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two texts that the other text has too, at about the same place; from 0 to 1.
 
-    Looks at the smallest hashes of the union, which both fingerprints cover whole.
+    A place is about the same if it is off by no more than a quarter of the anchors of both texts. Equal texts give 1.
     """
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return F.coalesce(shared / F.nullif(F.size(union), F.lit(0)), F.lit(0.0))
+    def matched(rows: Column) -> Column:
+        reach = F.size(rows) / 4 * 2 + 1  # places are doubled, to make room for the bit that tells the texts apart
+
+        def near(x: Column, y: Column) -> Column:
+            return F.coalesce((x.bitwiseXOR(y).bitwiseAND(F.lit(1)) == 1) & (F.abs(x - y) <= reach), F.lit(False))
+
+        found = F.filter(rows, lambda x, i: near(x, F.get(rows, i + 1)) | near(x, F.get(rows, i - 1)))
+        return F.size(found) / F.size(rows)
+
+    side = lambda x, bit: F.transform(x, lambda v: F.shiftleft(v, 1).bitwiseOR(F.lit(bit).cast("long")))
+    return bind(F.sort_array(F.concat(side(a, 0), side(b, 1))), matched)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -92,17 +110,19 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
 
     The last ``floor(n_chars / 4)`` characters are replaced by as many from the
     start of the next text in order of doc_id. Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next. Null texts count as empty.
+    fingerprint, edited_fingerprint, near_edited and near_next. Null texts count as empty; repeated rows each get a row.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(source.withColumn("anchors", anchors(F.col("text"))), "doc_id", ["text", "anchors"])
     n_chars = F.length("text")
     moved = F.floor(n_chars / 4).cast("int")
-    edited = (paired.select("doc_id", n_chars.cast("long").alias("n_chars"), "anchors", "next_anchors",
-                            F.concat(F.substring("text", F.lit(1), n_chars - moved),
-                                     F.substring("next_text", F.lit(1), moved)).alias("edited"))
+    # anchors are made after the shuffle, of the next text too, since they take as much room as the text
+    marked = (with_next(source, "doc_id", ["text"])
+              .select("doc_id", n_chars.cast("long").alias("n_chars"), anchors(F.col("text")).alias("anchors"),
+                      anchors(F.col("next_text")).alias("next_anchors"),
+                      F.concat(F.substring("text", F.lit(1), n_chars - moved),
+                               F.substring("next_text", F.lit(1), moved)).alias("edited"))
               .withColumn("edited_anchors", anchors(F.col("edited"))))
-    return edited.select(
+    return marked.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("anchors")).alias("fingerprint"), as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
         likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),

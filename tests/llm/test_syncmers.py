@@ -35,3 +35,21 @@ def test_one_document_follows_itself_and_no_documents_give_no_rows(spark):
     (row,) = edit_likeness(documents(spark, ["a b c d e f g h"])).collect()
     assert row.near_next == 1
     assert edit_likeness(documents(spark, [])).count() == 0
+
+
+def test_short_texts_and_texts_without_spaces_have_anchors(spark):
+    rng = random.Random(8)
+    short = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(40)]
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))
+    texts = [t for text in short for t in (text, text)] + [chinese, "end"]
+    rows = sorted(edit_likeness(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert all(r.fingerprint for r in rows)
+    assert all(r.near_next == 1 for r in rows[:80:2])
+    assert rows[80].near_edited > 0.5 > rows[80].near_next
+
+
+def test_a_passage_counts_only_near_its_place(spark):
+    rng = random.Random(9)
+    first, second = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(2))
+    rows = sorted(edit_likeness(documents(spark, [f"{first} {second}", f"{second} {first}", f"new {second} {first}"])).collect())
+    assert rows[0].near_next < 0.1 and rows[1].near_next > 0.95
