@@ -13,7 +13,7 @@ looked up in the table by a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,8 @@ END = np.int64(-1)
 
 #: Units before a token that predict it, and numbers per unit.
 CONTEXT, WIDTH = 8, 16
-#: Tokens per step of training, noise samples per step, and distance between the tokens learned from.
-BATCH, NOISE, STRIDE = 1024, 64, 4
+#: Tokens per step of training, and noise samples per step.
+BATCH, NOISE = 1024, 64
 #: Bytes of text whose tokens are shuffled together while learning.
 LEARNED_BYTES = 2 << 20
 
@@ -157,6 +157,11 @@ def lay_out(words: Tokens, word_units: np.ndarray, n_texts: int) -> Sequence:
     return Sequence(units, at, texts)
 
 
+def sum_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Add up the rows that have the same index; one row for each index below ``size``."""
+    return np.stack([np.bincount(index, column, size) for column in np.ascontiguousarray(rows.T)], 1)
+
+
 class LogBilinear:
     """Predicts a unit from the sum of the vectors before it, each scaled by a vector of its distance."""
 
@@ -189,24 +194,20 @@ class LogBilinear:
         w = self.weights
         vector, target = self.predict(units, at), units[at]
         drawn = rng.choice(UNITS, NOISE, p=self.noise)
-        odds = np.log(NOISE * self.noise)
+        odds = np.log(NOISE * self.noise).astype(np.float32)
         true = (vector * w["next"][target]).sum(1) + w["bias"][target] - odds[target]
-        false = vector @ w["next"][drawn].T + w["bias"][drawn] - odds[drawn]
-        pull = (1 / (1 + np.exp(true))).astype(np.float32)
-        push = (-1 / (1 + np.exp(-false))).astype(np.float32)
-        weight = np.zeros((len(at), UNITS), np.float32)
-        np.add.at(weight.T, drawn, push.T)
-        weight[np.arange(len(at)), target] += pull
-        back = weight @ w["next"]
-        slope = {"next": weight.T @ vector, "bias": weight.sum(0), "seen": np.zeros_like(w["seen"]),
-                 "distance": np.zeros_like(w["distance"])}
-        for i in range(CONTEXT):
-            context = units[at - i - 1]
-            here = np.zeros((len(at), UNITS + 1), np.float32)
-            here[np.arange(len(at)), context] = 1
-            gathered = here.T @ back
-            slope["distance"][i] = (gathered * w["seen"]).sum(0)
-            slope["seen"] += gathered * w["distance"][i]
+        false = vector @ w["next"][drawn].T + (w["bias"][drawn] - odds[drawn])
+        pull = 1 / (1 + np.exp(true))
+        push = -1 / (1 + np.exp(-false))
+        back = push @ w["next"][drawn] + pull[:, None] * w["next"][target]
+        slope = {"next": sum_rows(target, pull[:, None] * vector, UNITS), "bias": np.bincount(target, pull, UNITS)}
+        np.add.at(slope["next"], drawn, push.T @ vector)
+        np.add.at(slope["bias"], drawn, push.sum(0))
+        context = units[at - np.arange(1, CONTEXT + 1)[:, None]]
+        places = context + np.arange(CONTEXT)[:, None] * (UNITS + 1)
+        gathered = sum_rows(places.ravel(), np.tile(back, (CONTEXT, 1)), CONTEXT * (UNITS + 1)).reshape(CONTEXT, UNITS + 1, WIDTH)
+        slope["distance"] = (gathered * w["seen"]).sum(1)
+        slope["seen"] = (gathered * w["distance"][:, None]).sum(0)
         for k, g in slope.items():
             g /= len(at)
             self.slopes[k] += g * g
@@ -224,25 +225,27 @@ class LogBilinear:
         return out
 
 
+def learn_from(batches: Iterable[pa.RecordBatch], vocab: Vocabulary, step: int) -> Iterator[pa.RecordBatch]:
+    """Learn from every token of the texts, ``step`` at a time: the weights times the number of tokens, and that number."""
+    model, rng, learned = LogBilinear(vocab.unit_count), np.random.default_rng(11), 0
+    for batch in batches:
+        for _, texts in text_slices(batch, "text", LEARNED_BYTES):
+            words = words_of(texts)
+            place, known = find_known(words, vocab)
+            units = np.where(known, vocab.unit[place], OWN + words.ending) if len(vocab.unit) else OWN + words.ending
+            tokens = lay_out(words, units, len(texts))
+            at = rng.permutation(tokens.at)
+            for i in range(0, len(at), step):
+                model.step(tokens.units, at[i:i + step], rng)
+            learned += len(at)
+    flat = model.flat()
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * learned, pa.float64()),
+                                      pa.array(np.full(len(flat), learned))], ["i", "weight", "tokens"])
+
+
 def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
     """Each task learns from all its texts, starting from the same weights; the model is their mean by tokens."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, learned = LogBilinear(vocab.unit_count), np.random.default_rng(11), 0
-        for batch in batches:
-            for _, texts in text_slices(batch, "text", LEARNED_BYTES):
-                words = words_of(texts)
-                place, known = find_known(words, vocab)
-                units = np.where(known, vocab.unit[place], OWN + words.ending) if len(vocab.unit) else OWN + words.ending
-                tokens = lay_out(words, units, len(texts))
-                at = rng.permutation(tokens.at[rng.integers(STRIDE)::STRIDE])
-                for i in range(0, len(at), BATCH):
-                    model.step(tokens.units, at[i:i + BATCH], rng)
-                learned += len(at)
-        flat = model.flat()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * learned, pa.float64()),
-                                          pa.array(np.full(len(flat), learned))], ["i", "weight", "tokens"])
-
-    summed = (docs.select("text").mapInArrow(learn, "i long, weight double, tokens long").groupBy("i")
+    summed = (docs.select("text").mapInArrow(lambda batches: learn_from(batches, vocab, BATCH), "i long, weight double, tokens long").groupBy("i")
               .agg((F.sum("weight") / F.nullif(F.sum("tokens"), F.lit(0))).alias("weight"))
               .where("weight is not null").toArrow())
     model = LogBilinear(vocab.unit_count)

@@ -48,3 +48,14 @@ def test_without_documents_or_training_texts(spark):
     assert lm.held_out_scores(documents(spark, [])).count() == 0
     (row,) = lm.score_texts(documents(spark, ["a b"]), documents(spark, [])).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0)
+
+
+def test_every_token_is_learned_from(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm.LogBilinear, "step", lambda self, units, at, rng: seen.extend(at.tolist()))
+    docs = documents(spark, ["a b c d e f g", None, "h", "i j " * 900])
+    vocab = lm.vocabulary(lm.count_words(docs))
+    batch = docs.select("text").toArrow().combine_chunks().to_batches()
+    (learned,) = lm.learn_from(batch, vocab, 64)
+    assert len(set(seen)) == len(seen) == 8 + 1 + 2 + 1801
+    assert set(learned["tokens"].to_pylist()) == {len(seen)}
