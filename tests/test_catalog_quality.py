@@ -56,3 +56,30 @@ def test_lockstep_includes_the_exact_gap(spark):
             for u, s in ((1, 0), (2, 3600), (3, 3601), (1, 0))]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at timestamp")
     assert {tuple(r) for r in lockstep_pairs(ratings).collect()} == {(1, 2, 3, 3, 1.0), (2, 3, 3, 3, 1.0)}
+
+
+def test_lockstep_on_a_crowded_film_makes_no_pairs_by_itself(spark):
+    start = dt.datetime(2016, 1, 1)
+    rows = [(u, 9, 5, start) for u in range(400)]
+    rows += [(u, m, 4, start) for m, users in ((1, (1, 2, 3)), (2, (1, 2, 4)), (3, (3, 4))) for u in users]
+    rows += [(u, m, 3, start) for m in (4, 5, 6) for u in (7, 8)] + [(500, m, 3, start) for m in (4, 5)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at timestamp")
+    plan = lockstep_pairs(ratings)
+    assert {tuple(r) for r in plan.collect()} == {(1, 2, 3, 3, 1.0), (7, 8, 4, 4, 1.0)}
+    assert lockstep_pairs(ratings, min_films=1).count() == 400 * 399 // 2 + 2
+    assert most_rows(plan) < 10_000
+
+
+def most_rows(df):
+    """The most rows that a step of a finished plan has made."""
+    def sizes(node):
+        own = node.metrics().get("numOutputRows")
+        yield own.get().value() if own.isDefined() else 0
+        for name in ("executedPlan", "plan"):
+            if name in dir(node):
+                yield from sizes(getattr(node, name)())
+        children = node.children()
+        for i in range(children.size()):
+            yield from sizes(children.apply(i))
+
+    return max(sizes(df._jdf.queryExecution().executedPlan()))
