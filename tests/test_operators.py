@@ -134,6 +134,19 @@ def test_pair_sums_split_heavy_groups_exactly(spark):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
+def test_pair_sums_shuffle_lists_rather_than_pairs(spark):
+    groups, items = 40, 120
+    df = (spark.range(groups * items, numPartitions=4)
+          .selectExpr(f"id div {items} as g", f"id % {items} as item", "cast(id % 5 + 1 as double) as v"))
+    sums = pair_sums(df, "g", "item", "v", min_groups=groups)
+    assert sums.count() == items * (items - 1) // 2
+    assert pair_sums(df, "g", "item", "v", min_groups=groups + 1).count() == 0
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    adds_up = plan.index("count(1)")
+    assert "Generate" in plan[adds_up:plan.index("Exchange", adds_up)]  # pairs are formed and added up within one stage
+
+
+
 def test_sessions_match_python_with_a_hot_key(spark):
     rnd = random.Random(2)
     t0 = dt.datetime(2016, 1, 1)
