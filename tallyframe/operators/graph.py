@@ -23,12 +23,14 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     ``nodes``: column ``id``; ``edges``: distinct ``src``, ``dst`` between
     nodes. Power iteration until the largest relative change of any rank is
     below ``tol`` (the error of the result is then about
-    tol * damping / (1 - damping)). Returns ``id``, ``rank``.
+    tol * damping / (1 - damping)). Links stay where they are: a step moves only
+    ranks, and what they add up to per node. Returns ``id``, ``rank``.
     """
     steps = StepTables(spark, "pagerank")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted, _ = steps.write(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")),
                               pinned=True)
+    weighted = steps.deal(weighted, "src")
     flagged = (nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
                .select("id", F.col("deg").isNull().alias("dangling")))
     ranks, st = steps.write(flagged, F.count(F.lit(1)).alias("n"),
@@ -40,9 +42,9 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     dangling_mass = (st["nd"] or 0.0) / n
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+        new = (ranks.join(contrib.withColumnRenamed("dst", "id").hint("shuffle_hash"), "id", "left")
                .select("id", "dangling", F.col("rank").alias("old"),
                        (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
                        .alias("rank")))
@@ -52,7 +54,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         dangling_mass = st["dmass"] or 0.0
         if (st["delta"] or 0.0) < tol:
             break
-    return ranks.select("id", "rank")
+    return steps.finish(ranks.select("id", "rank"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,

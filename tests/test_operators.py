@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.operators.graph import bfs_hops, connected_components, pagerank
+from tallyframe.operators.materialize import StepTables
 from tallyframe.operators.pairs import pair_sums
 from tallyframe.operators.ranking import sort_by_key, top_k_ascending
 from tallyframe.operators.sessions import sessionize
@@ -46,6 +47,18 @@ def test_pagerank_matches_dense_solution(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
 
 
+def test_step_inputs_dealt_by_key_stay_where_they_are(spark):
+    steps = StepTables(spark, "dealt")
+    links = steps.deal(spark.range(1000).selectExpr("id % 50 as src", "id as dst"), "src")
+    ranks = spark.range(50).selectExpr("id as src", "1D as rank")
+    joined = links.join(ranks.hint("shuffle_hash"), "src")
+    assert joined.count() == 1000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    join = plan.index("ShuffledHashJoin")
+    assert "Exchange" not in plan[join:plan.index("InMemoryTableScan", join)] and "Broadcast" not in plan
+    assert steps.finish(joined.select("dst")).count() == 1000 and not links.is_cached
+
+
 def test_components_and_hops_match_python(spark):
     nodes, edges = random_graph(seed=5, n=50, m=45)
     ndf = spark.createDataFrame([(x,) for x in nodes], "id string")
