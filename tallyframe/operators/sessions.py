@@ -21,40 +21,37 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
     """One row per session: key, session_start, session_end and ``measures``.
 
     A session is a maximal run of a key's rows, ordered by ``ts``, in which
-    each row is at most ``gap_seconds`` after the previous one. With
+    each row is at most ``gap_seconds`` after the previous one. Rows without key or time are in none. With
     ``distinct_rows`` exact repeated rows count once; they are removed after
     the one shuffle by (key, bucket), which the windows and joins reuse.
     """
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros(F.col(ts))
-    rows = (df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
-            .repartition(key, "_b"))
+    # Written so that it can't be null: the join below then filters neither side, and both read one shuffle.
+    bucket = F.coalesce(F.floor(F.col("_t") / (bucket_seconds * 1_000_000)), F.lit(0))
+    rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+            .withColumn("_t", t).withColumn("_b", bucket).repartition(key, "_b"))
     if distinct_rows:
         rows = rows.dropDuplicates()
 
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
     by_bucket = Window.partitionBy(key).orderBy("_b")
 
-    # Previous timestamp inside the bucket, else the last one of the previous non-empty bucket.
-    buckets = rows.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket)).select(key, "_b", "_prev_last")
-    flagged = (
-        rows.join(buckets, [key, "_b"])
-        .withColumn("_prev", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last")))
-        .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t")))
-    )
-
-    # Latest start at or before each row: inside the bucket, else carried from earlier buckets.
+    # Latest start at or before each row, as far as its own bucket shows it.
+    pause = F.col("_t") - F.lag("_t").over(in_bucket)
     running = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = flagged.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_start"))
-    carry = starts.withColumn(
-        "_carry", F.max("_bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(key, "_b", "_carry")
-    assigned = (
-        flagged.withColumn("_own", running)
-        .join(carry, [key, "_b"])
-        .withColumn("_session", F.coalesce("_own", "_carry"))
+    marked = rows.withColumn("_start", F.when(pause > gap_us, F.col("_t"))).withColumn("_own", running)
+
+    # One row per bucket tells whether its first row starts a session, and else which one goes on.
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(by_bucket) > gap_us, F.lit(True))
+    carry = (
+        marked.groupBy(key, "_b")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_start").alias("_inner"))
+        .withColumn("_opening", F.when(opens, F.col("_first")))
+        .withColumn("_before", F.max(F.coalesce("_inner", "_opening")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(key, "_b", F.coalesce("_opening", "_before").alias("_carry"))
     )
+    assigned = marked.join(carry, [key, "_b"]).withColumn("_session", F.coalesce("_own", "_carry"))
     aggs = [F.min(F.col(ts)).alias("session_start"), F.max(F.col(ts)).alias("session_end")]
     aggs += [expr.alias(name) for name, expr in (measures or {}).items()]
     return assigned.groupBy(key, "_session").agg(*aggs).drop("_session")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.functions.text import weekday_label
 from tallyframe.functions.time import hour_start
@@ -67,7 +68,7 @@ def _run(writer) -> dict:
     return query.lastProgress or {}
 
 
-def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
@@ -270,10 +271,17 @@ def sessions_stream(spark: SparkSession, source: str, state_dir: str, gap_minute
 
     Rows arriving more than the lateness after rated_at are not used. Exact
     repeats count once. The used rows are kept, since a file read later may still
-    join two sessions.
+    join two sessions. Each batch adds its rows as they come; repeats go when sessions are formed.
     """
-    rows = _store_distinct(spark, _used(stream_table(spark, source), lateness_seconds), state_dir)
-    sessions = sessionize(rows, "user_id", "rated_at", gap_minutes * 60,
+    stream = _used(stream_table(spark, source), lateness_seconds)
+    table = f"{state_dir}/table"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    rows = _read_parquet_or_empty(spark, table, stream.schema).select(*stream.columns)
+    sessions = sessionize(rows, "user_id", "rated_at", gap_minutes * 60, distinct_rows=True,
                           measures={"n_rows": F.count(F.lit(1)), "n_movies": F.countDistinct("movie_id")})
     return sessions.select("user_id", "session_start", "session_end", "n_rows", "n_movies")
 

@@ -187,6 +187,15 @@ def test_sessions_match_python_with_a_hot_key(spark):
     assert got == sorted(want)
 
 
+def test_sessions_shuffle_the_rows_once_before_they_are_summed_up(spark, tmp_path):
+    spark.range(100).selectExpr("id % 5 as user_id", "timestamp_seconds(id * id) as ts", "id as item").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t")
+    out = sessionize(rows, "user_id", "ts", 1800, measures={"n": F.count(F.lit(1))}, distinct_rows=True)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
 def test_latest_per_key_breaks_ties_by_order_columns(spark):
     df = spark.createDataFrame([("B1", 1, 5, None), ("B1", 1, 5, 7), ("B1", 1, 4, 9), ("B2", 2, None, 1)],
                                "region string, t int, trips int, vehicles int")
