@@ -196,6 +196,15 @@ def test_sessions_shuffle_the_rows_once_before_they_are_summed_up(spark, tmp_pat
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
 
 
+def test_steps_do_not_pile_up_behind_each_other(spark):
+    steps = StepTables(spark, "test-steps")
+    state = spark.range(3)
+    for _ in range(3):
+        state, _ = steps.step(state.selectExpr("id + 1 as id"))
+        assert "InMemoryRelation" not in state._jdf.queryExecution().withCachedData().toString()
+    assert sorted(r.id for r in state.collect()) == [3, 4, 5]
+
+
 def test_latest_per_key_breaks_ties_by_order_columns(spark):
     df = spark.createDataFrame([("B1", 1, 5, None), ("B1", 1, 5, 7), ("B1", 1, 4, 9), ("B2", 2, None, 1)],
                                "region string, t int, trips int, vehicles int")
