@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -204,6 +205,23 @@ def test_recommendations_are_the_best_of_all_unrated_films(spark):
         assert np.allclose(got.get(rater.user_id, []), np.array(scores[:10]) + mu + rater.b_u, atol=1e-4)
 
 
+def test_recommendations_leave_out_films_that_cannot_score(spark, monkeypatch):
+    d = os.path.join(data_root(), "odd")
+    films, ratings = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("movies", "ratings"))
+    fitted = models.fit_tastes(ratings)
+    want = sorted(map(str, models.best_unrated(*fitted, films, ratings, 3).collect()))
+    monkeypatch.setattr(models, "FILM_BLOCK", max(4, fitted[2].count() // 4))
+    assert sorted(map(str, models.best_unrated(*fitted, films, ratings, 3).collect())) == want
+    long, short = np.full((1, 2), 9, np.float32), np.full((5000, 2), 1, np.float32)
+    factors = np.concatenate([long, short, np.full((1, 2), np.nan, np.float32)])  # the last one must never be met
+    rater = pa.RecordBatch.from_pylist([{"features": [1.0, 1.0], "rated": [7], "scores": [], "films": []}], pa.schema(
+        [("features", pa.list_(pa.float32())), ("rated", pa.list_(pa.int64())), ("scores", pa.list_(pa.float32())),
+         ("films", pa.list_(pa.int64()))]))
+    lengths = np.array([12.8] + [1.42] * 4095 + [0.5] * 906)
+    best = models.score_block(rater, np.arange(5002), factors, lengths, 3).to_pylist()[0]
+    assert best["films"] == [0, 1, 2] and best["scores"] == [18, 2, 2]
+
+
 def test_sample_depends_on_the_rows_alone(spark, sf001):
     want = sorted(map(str, estimates.stratified_rating_sample(spark, sf001).collect()))
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
