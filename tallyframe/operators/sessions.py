Sessions (rating_stream_user_sessions): sum up most sessions without shuffling their rows again

Symptom: rating_stream_user_sessions sent every rating through the shuffle twice, and a table of its active hours three times more.
Evidence: over 4.6 million ratings it wrote 498 MB of shuffle and read 642 MB. Ratings were grouped by hour, so any session might go on in the next hour, and all had to be joined and grouped again.
Fix: ratings are grouped by rater and day. Sessions that end well inside their day are summed up there; only those within 30 minutes of midnight are shuffled again. Repeated rows are dropped in sorted order, which needs no table of all rows. user_rating_sessions uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 632 s, shuffle 5.10 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 1007 -> 1476 MB; at 6 GB of input CPU 4018 -> 2641 s, shuffle 31.44 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 9.68 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 768 -> 602 s, shuffle 4.48 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1040 -> 1174 MB.

@@ -2,56 +2,77 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to
 one task; a single very active key then dominates the job. Here rows are
-windowed only inside (key, time bucket) partitions. A compact per-bucket
-table (one row per key and non-empty bucket) carries the last timestamp and
-the last session start across bucket boundaries.
+windowed only inside (key, time bucket) partitions. Most sessions lie well
+inside their bucket and are summed up where they are. Only those that come
+within the gap of a bucket's edge may go on in the next one; their rows are
+shuffled again to put them together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
                measures: Mapping[str, Column] | None = None,
-               bucket_seconds: int = 3600, distinct_rows: bool = False) -> DataFrame:
+               bucket_seconds: int = 86400, distinct_rows: bool = False) -> DataFrame:
     """One row per session: key, session_start, session_end and ``measures``.
 
     A session is a maximal run of a key's rows, ordered by ``ts``, in which
     each row is at most ``gap_seconds`` after the previous one. Rows without key or time are in none. With
-    ``distinct_rows`` exact repeated rows count once; they are removed after
-    the one shuffle by (key, bucket), which the windows and joins reuse.
+    ``distinct_rows`` exact repeated rows count once. The result is the same for any
+    ``bucket_seconds``; the longer a bucket is than the gap, the fewer sessions reach its edges.
     """
-    gap_us = gap_seconds * 1_000_000
+    gap, length = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
     t = F.unix_micros(F.col(ts))
-    # Written so that it can't be null: the join below then filters neither side, and both read one shuffle.
-    bucket = F.coalesce(F.floor(F.col("_t") / (bucket_seconds * 1_000_000)), F.lit(0))
-    rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-            .withColumn("_t", t).withColumn("_b", bucket).repartition(key, "_b"))
-    if distinct_rows:
-        rows = rows.dropDuplicates()
-
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-
-    # Latest start at or before each row, as far as its own bucket shows it.
-    pause = F.col("_t") - F.lag("_t").over(in_bucket)
-    running = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = rows.withColumn("_start", F.when(pause > gap_us, F.col("_t"))).withColumn("_own", running)
-
-    # One row per bucket tells whether its first row starts a session, and else which one goes on.
-    opens = F.coalesce(F.col("_first") - F.lag("_last").over(by_bucket) > gap_us, F.lit(True))
-    carry = (
-        marked.groupBy(key, "_b")
-        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_start").alias("_inner"))
-        .withColumn("_opening", F.when(opens, F.col("_first")))
-        .withColumn("_before", F.max(F.coalesce("_inner", "_opening")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(key, "_b", F.coalesce("_opening", "_before").alias("_carry"))
-    )
-    assigned = marked.join(carry, [key, "_b"]).withColumn("_session", F.coalesce("_own", "_carry"))
+    # The start of the row's bucket. Written so that it can't be null: no filter on it is then added, and one shuffle serves both uses of the rows.
+    bucket = F.coalesce(t - F.pmod(t, F.lit(length)), F.lit(0))
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_b", bucket).repartition(key, "_b")
+
+    # Exact repeats stand next to each other in this order.
+    order = [ts, *(c for c in df.columns if c not in (key, ts))] if distinct_rows else [ts]
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
+    in_piece = Window.partitionBy(key, "_piece").orderBy(*order)
+    all_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def counted(some: DataFrame, window: WindowSpec) -> DataFrame:
+        return _without_repeats(some, order, window) if distinct_rows else some
+
+    def near_edge(start: Column, end: Column) -> Column:
+        return (start - F.col("_b") < gap) | (F.col("_b") + length - end <= gap)
+
     aggs = [F.min(F.col(ts)).alias("session_start"), F.max(F.col(ts)).alias("session_end")]
     aggs += [expr.alias(name) for name, expr in (measures or {}).items()]
-    return assigned.groupBy(key, "_session").agg(*aggs).drop("_session")
+
+    # A piece is what one bucket has of a session, known by its first time.
+    pieces = _with_starts(rows, in_bucket, t, t, gap, "_piece")
+    whole = (counted(pieces, in_bucket).groupBy(key, "_b", "_piece").agg(*aggs)
+             .where(~near_edge(F.unix_micros("session_start"), F.unix_micros("session_end"))))
+
+    # Only the last piece of a bucket can reach its end.
+    is_last = F.col("_piece") == F.max("_piece").over(all_bucket)
+    end = F.when(is_last, F.max(t).over(all_bucket)).otherwise(F.col("_piece"))
+    cut = pieces.withColumn("_end", end).where(near_edge(F.col("_piece"), F.col("_end"))).drop("_b", "_end")
+    cut = counted(cut.repartition(key, "_piece"), in_piece)
+    ends = cut.groupBy(key, "_piece").agg(F.max(t).alias("_end"))
+    by_key = Window.partitionBy(key).orderBy("_piece")
+    sessions = _with_starts(ends, by_key, F.col("_piece"), F.col("_end"), gap, "_session").drop("_end")
+    joined = cut.join(sessions, [key, "_piece"]).groupBy(key, "_session").agg(*aggs)
+    return whole.drop("_b", "_piece").unionByName(joined.drop("_session"))
+
+
+def _with_starts(rows: DataFrame, window: WindowSpec, start: Column, end: Column, gap: int, name: str) -> DataFrame:
+    """Adds the first ``start`` of each row's run; a new run begins more than ``gap`` after the previous row's ``end``."""
+    begins = F.coalesce(start - F.lag(end).over(window) > gap, F.lit(True))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_begin", F.when(begins, start))
+            .withColumn(name, F.coalesce(F.max("_begin").over(so_far), F.lit(0))).drop("_begin"))
+
+
+def _without_repeats(rows: DataFrame, columns: list[str], window: WindowSpec) -> DataFrame:
+    """Drops rows equal to the one before them. The window has sorted them anyway, so no table of all rows is needed."""
+    row = F.struct(*columns)
+    return rows.withColumn("_again", row.eqNullSafe(F.lag(row).over(window))).where(~F.col("_again")).drop("_again")

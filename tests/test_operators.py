@@ -196,6 +196,41 @@ def test_sessions_shuffle_the_rows_once_before_they_are_summed_up(spark, tmp_pat
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize("bucket_seconds", [1200, 7200, 86400])
+def test_sessions_do_not_depend_on_where_buckets_end(spark, bucket_seconds):
+    rnd = random.Random(4)
+    midnight = dt.datetime(2016, 1, 2)
+    ends = [(1, midnight - dt.timedelta(minutes=m), 1) for m in (0, 30, 60)]  # each just within the gap
+    ends += [(2, midnight + dt.timedelta(microseconds=x), 1) for x in (0, -1_800_000_001)]  # just beyond it
+    ends += [(3, midnight + dt.timedelta(minutes=20 * i), i % 7) for i in range(200)]  # goes on for days
+    t = midnight
+    for _ in range(200):
+        t += dt.timedelta(minutes=rnd.choice([0, 1, 30, 31, 300]))
+        ends.append((4, t, rnd.choice([None, 1, 2])))
+    rows = ends + ends[::3] + [(None, midnight, 1), (5, None, 1)]
+    df = spark.createDataFrame(rows, "user_id long, ts timestamp, movie_id long").repartition(5)
+    got = sorted(tuple(r) for r in sessionize(
+        df, "user_id", "ts", 1800, bucket_seconds=bucket_seconds, distinct_rows=True,
+        measures={"n": F.count(F.lit(1)), "films": F.countDistinct("movie_id")}).collect())
+    want = []
+    for u in range(1, 5):
+        run = []
+        for row in [*sorted({r for r in ends if r[0] == u}, key=lambda r: r[1]), None]:
+            if run and (row is None or row[1] - run[-1][1] > dt.timedelta(minutes=30)):
+                want.append((u, run[0][1], run[-1][1], len(run), len({r[2] for r in run} - {None})))
+                run = []
+            run.append(row)
+    assert got == want
+
+
+def test_sessions_inside_a_bucket_are_summed_up_without_another_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 5 as user_id", "timestamp_seconds(id * id) as ts", "id as item")
+    out = sessionize(rows, "user_id", "ts", 1800, measures={"n": F.countDistinct("item")}, distinct_rows=True)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    counts = plan.index("count(distinct item")
+    assert "Window" in plan[counts:plan.index("Exchange", counts)]
+
+
 def test_steps_do_not_pile_up_behind_each_other(spark):
     steps = StepTables(spark, "test-steps")
     state = spark.range(3)
