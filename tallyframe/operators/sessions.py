Sessions (user_rating_sessions): send ratings through the shuffle without a column for their day

Symptom: user_rating_sessions shuffled a helper column with every rating, which follows from the rating's time.
Evidence: it wrote 153 MB of shuffle and read 290 MB over 4.6 million ratings (508 and 655 MB before sessions were summed up within their day).
Fix: the day is worked out again after the shuffle, and the start of a session is no longer also computed as a minimum. rating_stream_user_sessions uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 702 s, shuffle 5.20 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1007 -> 1577 MB; at 6 GB of input CPU 3820 -> 2489 s, shuffle 32.03 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 802 -> 700 s, shuffle 4.57 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1040 -> 1174 MB.

@@ -30,7 +30,9 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
     t = F.unix_micros(F.col(ts))
     # The start of the row's bucket. Written so that it can't be null: no filter on it is then added, and one shuffle serves both uses of the rows.
     bucket = F.coalesce(t - F.pmod(t, F.lit(length)), F.lit(0))
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_b", bucket).repartition(key, "_b")
+    # It is worked out on both sides of the shuffle rather than sent along.
+    rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+            .repartition(F.col(key), bucket).withColumn("_b", bucket))
 
     # Exact repeats stand next to each other in this order.
     order = [ts, *(c for c in df.columns if c not in (key, ts))] if distinct_rows else [ts]
@@ -44,13 +46,12 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
     def near_edge(start: Column, end: Column) -> Column:
         return (start - F.col("_b") < gap) | (F.col("_b") + length - end <= gap)
 
-    aggs = [F.min(F.col(ts)).alias("session_start"), F.max(F.col(ts)).alias("session_end")]
-    aggs += [expr.alias(name) for name, expr in (measures or {}).items()]
+    aggs = [F.max(F.col(ts)).alias("session_end"), *(expr.alias(name) for name, expr in (measures or {}).items())]
 
     # A piece is what one bucket has of a session, known by its first time.
     pieces = _with_starts(rows, in_bucket, t, t, gap, "_piece")
     whole = (counted(pieces, in_bucket).groupBy(key, "_b", "_piece").agg(*aggs)
-             .where(~near_edge(F.unix_micros("session_start"), F.unix_micros("session_end"))))
+             .where(~near_edge(F.col("_piece"), F.unix_micros("session_end"))))
 
     # Only the last piece of a bucket can reach its end.
     is_last = F.col("_piece") == F.max("_piece").over(all_bucket)
@@ -61,7 +62,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
     by_key = Window.partitionBy(key).orderBy("_piece")
     sessions = _with_starts(ends, by_key, F.col("_piece"), F.col("_end"), gap, "_session").drop("_end")
     joined = cut.join(sessions, [key, "_piece"]).groupBy(key, "_session").agg(*aggs)
-    return whole.drop("_b", "_piece").unionByName(joined.drop("_session"))
+    both = whole.drop("_b").withColumnRenamed("_piece", "_session").unionByName(joined)
+    return both.select(key, F.timestamp_micros("_session").alias("session_start"), "session_end", *(measures or {}))
 
 
 def _with_starts(rows: DataFrame, window: WindowSpec, start: Column, end: Column, gap: int, name: str) -> DataFrame:

@@ -231,6 +231,15 @@ def test_sessions_inside_a_bucket_are_summed_up_without_another_shuffle(spark):
     assert "Window" in plan[counts:plan.index("Exchange", counts)]
 
 
+def test_sessions_shuffle_rows_as_they_are(spark):
+    rows = spark.range(100).selectExpr("id % 5 as user_id", "timestamp_seconds(id * id) as ts", "id as item")
+    out = sessionize(rows, "user_id", "ts", 1800, distinct_rows=True)
+    assert out.columns == ["user_id", "session_start", "session_end"]
+    plan = out._jdf.queryExecution().executedPlan()
+    first = plan.toString().split("Exchange")[1]  # up to the next shuffle
+    assert "REPARTITION_BY_COL" in first and "_b#" not in first
+
+
 def test_steps_do_not_pile_up_behind_each_other(spark):
     steps = StepTables(spark, "test-steps")
     state = spark.range(3)
